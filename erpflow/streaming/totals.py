@@ -52,7 +52,7 @@ def run_partial_totals(stream: DataFrame, partial: Callable[[DataFrame], DataFra
     query.awaitTermination()
 
 
-def read_partials(spark: SparkSession, output_dir: str, schema: StructType) -> DataFrame:
+def read_partials(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
     """All partial totals written so far (empty before the first batch)."""
     try:
         return spark.read.schema(schema).parquet(output_dir)
@@ -73,7 +73,7 @@ def delivery_partials(batch: DataFrame) -> DataFrame:
     )
 
 
-DELIVERY_PARTIALS = StructType.fromDDL(
+DELIVERY_PARTIALS = (
     "mandt string, vgbel string, vgpos string, delivery_items bigint, delivered decimal(25,3), "
     "last_recordstamp timestamp_ntz"
 )
@@ -104,7 +104,7 @@ def receipt_partials(batch: DataFrame) -> DataFrame:
     )
 
 
-RECEIPT_PARTIALS = StructType.fromDDL(
+RECEIPT_PARTIALS = (
     "mandt string, budat date, receipts bigint, received decimal(25,3), rejections bigint, reversals bigint"
 )
 
