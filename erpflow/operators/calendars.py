@@ -22,7 +22,11 @@ from erpflow.functions.dates import (
 )
 
 
-def hourly_calendar(spark: SparkSession, start: dt.datetime, hours: int) -> DataFrame:
+HOURLY_START = dt.datetime(2004, 1, 1)  # default first hour of the hourly calendar
+HOURLY_HOURS = 20000  # default number of hours
+
+
+def hourly_calendar(spark: SparkSession, start: dt.datetime = HOURLY_START, hours: int = HOURLY_HOURS) -> DataFrame:
     """One row per hour ``start + n`` for n in 0..hours-1, with date parts.
 
     ``day_of_week`` counts Sunday as 0; ``week`` is the ISO week.

@@ -112,6 +112,25 @@ def lookup_rate(
     return df.join(r, cond, "left").drop("__r_mandt", "__r_fcurr", "__r_tcurr", "__r_from", "__r_to")
 
 
+def convert_currency(
+    df: DataFrame,
+    intervals: DataFrame,
+    *,
+    client: str,
+    rate_type: str,
+    source_currency: str,
+    target_currency,
+    date: str,
+    amount: str,
+    output: str = "converted_amount",
+) -> DataFrame:
+    """Convert one amount column with the rate valid on the row's date;
+    rows without a rate keep a NULL result."""
+    df = lookup_rate(df, intervals, client=client, source_currency=source_currency, date=date,
+                     rate_type=rate_type, target_currency=target_currency)
+    return df.withColumn(output, apply_rate(amount, "rate"))
+
+
 def _params_row(spark: SparkSession, params: RunParams) -> DataFrame:
     return spark.range(1).select(
         F.lit(params.client).alias("client"),

@@ -88,54 +88,105 @@ def po_schedule_lines(ekko: DataFrame, ekpo: DataFrame, eket: DataFrame) -> Data
     )
 
 
+def _is_receipt():
+    return F.col("bwart") == RECEIPT
+
+
+def with_signed_receipts(df: DataFrame) -> DataFrame:
+    """Quantity and local amount as they are for receipts (101), negated for
+    reversals and returns; the posting date is kept for receipts only."""
+    return df.withColumns(
+        {
+            "posting_date": F.when(_is_receipt(), F.col("budat")),
+            "signed_quantity": F.when(_is_receipt(), F.col("mv_menge")).otherwise(-F.col("mv_menge")),
+            "signed_amount": F.when(_is_receipt(), F.col("dmbtr")).otherwise(-F.col("dmbtr")),
+        }
+    )
+
+
+def with_rejections(df: DataFrame) -> DataFrame:
+    """Returns to vendor (122) and returns (161) are rejections."""
+    rejected = F.col("bwart").isin(*REJECTIONS)
+    return df.withColumns(
+        {
+            "is_rejected": F.coalesce(rejected, F.lit(False)),
+            "rejected_quantity": F.when(rejected, F.col("mv_menge")).otherwise(F.lit(0)),
+        }
+    )
+
+
+def with_vendor_cycle_time(df: DataFrame) -> DataFrame:
+    """On receipt rows of completed items, days from the PO date to the
+    item's last movement of any kind; 0 on other rows; NULL unless the item
+    is completed."""
+    last_move = F.max("budat").over(Window.partitionBy(*PO_ITEM))
+    cycle = F.when(_is_receipt(), F.datediff(last_move, F.col("bedat"))).otherwise(F.lit(0))
+    return df.withColumn("cycle_time_days", F.when(F.col("elikz") == "X", cycle))
+
+
+def with_receipt_on_time(df: DataFrame) -> DataFrame:
+    """True only for a receipt posted on or before the due date; NULL unless
+    the item is completed."""
+    on_time = F.when(_is_receipt() & (F.col("budat") <= F.col("eindt")), True).otherwise(False)
+    return df.withColumn("on_time", F.when(F.col("elikz") == "X", on_time))
+
+
+def _with_net(df: DataFrame) -> DataFrame:
+    if "__net" in df.columns:
+        return df
+    return df.withColumn("__net", F.sum("signed_quantity").over(Window.partitionBy(*PO_ITEM)))
+
+
+def _limits():
+    ordered = F.col("menge")
+    return ordered - F.col("under_tolerance"), ordered + F.col("over_tolerance")
+
+
+def _no_tolerance():
+    return F.col("untto").isNull() & F.col("uebto").isNull()
+
+
+def with_receipt_in_full(df: DataFrame, *, corrected: bool = False) -> DataFrame:
+    """Net received against the ordered quantity: ``net >= ordered`` without
+    tolerances; with them ``net >= low OR net <= high`` (``corrected``:
+    ``net >= low``).  False without receipts; NULL unless completed."""
+    df = _with_net(df)
+    net = F.col("__net")
+    low, high = _limits()
+    with_tol = (net >= low) if corrected else ((net >= low) | (net <= high))
+    flag = F.coalesce(F.when(_no_tolerance(), net >= F.col("menge")).otherwise(with_tol), F.lit(False))
+    return df.withColumn("in_full", F.when(F.col("elikz") == "X", flag))
+
+
+def with_receipt_accuracy(df: DataFrame) -> DataFrame:
+    """Net received equals the ordered quantity (without tolerances) or lies
+    within the tolerance limits.  False without receipts; NULL unless
+    completed."""
+    df = _with_net(df)
+    net = F.col("__net")
+    low, high = _limits()
+    flag = F.coalesce(F.when(_no_tolerance(), net == F.col("menge")).otherwise(net.between(low, high)), F.lit(False))
+    return df.withColumn("accurate", F.when(F.col("elikz") == "X", flag))
+
+
 def goods_receipts(lines: DataFrame, ekbe: DataFrame, *, corrected: bool = False) -> DataFrame:
     """One row per goods movement of each standard PO item, with signed
     quantities, rejections, cycle time and the receipt flags.
 
     Items without movements keep one row with NULL movement fields.  The
-    flags are NULL unless the item is completed (``elikz = 'X'``).
-    ``corrected`` reads in-full with tolerances as net >= lower limit.
+    movements are joined on the item key and every per-item value (last
+    movement, net received) is a window on that key, so the rows are
+    shuffled once.  ``corrected`` reads in-full with tolerances as
+    net >= lower limit.
     """
     moves = ekbe.where((F.col("vgabe") == GOODS_RECEIPT) & F.col("bwart").isin(*MOVEMENTS)).select(
         *PO_ITEM, "belnr", "bwart", "budat", F.col("menge").alias("mv_menge"), "dmbtr"
     )
     df = lines.join(moves, PO_ITEM, "left")
-    item = Window.partitionBy(*PO_ITEM)
-    is_receipt = F.col("bwart") == RECEIPT
-    completed = F.col("elikz") == "X"
-    df = df.withColumns(
-        {
-            "posting_date": F.when(is_receipt, F.col("budat")),
-            "signed_quantity": F.when(is_receipt, F.col("mv_menge")).otherwise(-F.col("mv_menge")),
-            "signed_amount": F.when(is_receipt, F.col("dmbtr")).otherwise(-F.col("dmbtr")),
-            "is_rejected": F.coalesce(F.col("bwart").isin(*REJECTIONS), F.lit(False)),
-            "is_delivered": F.col("elikz").isNotNull(),
-            "__last_move": F.max("budat").over(item),
-        }
-    )
-    df = df.withColumns(
-        {
-            "rejected_quantity": F.when(F.col("bwart").isin(*REJECTIONS), F.col("mv_menge")).otherwise(F.lit(0)),
-            "__net": F.sum("signed_quantity").over(item),
-        }
-    )
-    cycle = F.when(is_receipt, F.datediff("__last_move", "bedat")).otherwise(F.lit(0))
-    net, ordered = F.col("__net"), F.col("menge")
-    low = ordered - F.col("under_tolerance")
-    high = ordered + F.col("over_tolerance")
-    no_tolerance = F.col("untto").isNull() & F.col("uebto").isNull()
-    with_tolerance = (net >= low) if corrected else ((net >= low) | (net <= high))
-    in_full = F.when(no_tolerance, net >= ordered).otherwise(with_tolerance)
-    accurate = F.when(no_tolerance, net == ordered).otherwise(net.between(low, high))
-    on_time = F.when(is_receipt & (F.col("budat") <= F.col("eindt")), True).otherwise(False)
-    return df.withColumns(
-        {
-            "cycle_time_days": F.when(completed, F.coalesce(cycle, F.lit(0))),
-            "on_time": F.when(completed, on_time),
-            "in_full": F.when(completed, F.coalesce(in_full, F.lit(False))),
-            "accurate": F.when(completed, F.coalesce(accurate, F.lit(False))),
-        }
-    ).drop("__last_move")
+    df = with_rejections(with_signed_receipts(df)).withColumn("is_delivered", F.col("elikz").isNotNull())
+    df = with_receipt_on_time(with_vendor_cycle_time(df))
+    df = with_receipt_accuracy(with_receipt_in_full(df, corrected=corrected))
+    return df.drop("__net")
 
 
 def goods_receipt_movements(lines: DataFrame, ekbe: DataFrame) -> DataFrame:

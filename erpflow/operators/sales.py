@@ -240,10 +240,13 @@ def billing_items_dated(vbrk: DataFrame, vbrp: DataFrame) -> DataFrame:
     )
 
 
-def billing(vbrk: DataFrame, vbrp: DataFrame, pricing: DataFrame, factors: DataFrame) -> DataFrame:
+def billing(vbrk: DataFrame, vbrp: DataFrame, pricing: DataFrame, factors: DataFrame,
+            *, corrected: bool = False) -> DataFrame:
     """Cleaned invoice item table: header x item, the rebate found by header
     pricing document and item number, scaled amounts, billing-date parts
-    and the per-period row counts."""
+    and the per-period row counts.  ``day_of_billing_date`` holds the
+    quarter, as the established report does, or the day of the month with
+    ``corrected``."""
     from erpflow.operators.currency import scale_amounts
 
     df = header_item(vbrk, vbrp, ("mandt", "vbeln"))
@@ -259,9 +262,8 @@ def billing(vbrk: DataFrame, vbrp: DataFrame, pricing: DataFrame, factors: DataF
     df = df.join(reb, cond, "left").drop("__p_mandt", "__p_knumv", "__p_kposn")
     df = scale_amounts(df, factors, "waerk", ["netwr", "netwr_hdr", "mwsbk", "mwsbp", "rebate"])
     df = with_billing_counts(df)
-    return df.withColumns(
-        {"billing_quarter": F.quarter("fkdat"), "day_of_billing_date": F.dayofmonth("fkdat")}
-    )
+    day = F.dayofmonth("fkdat") if corrected else F.quarter("fkdat")
+    return df.withColumns({"billing_quarter": F.quarter("fkdat"), "day_of_billing_date": day})
 
 
 def one_touch_orders(vbap: DataFrame, vbep: DataFrame, lips: DataFrame, vbrp: DataFrame,

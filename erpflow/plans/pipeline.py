@@ -27,6 +27,10 @@ SALES_DIMENSIONS = (
     "customers", "materials", "countries", "sales_organizations", "distribution_channels", "divisions",
     "delivery_block_reasons", "billing_block_reasons",
 )
+VENDOR_DIMENSIONS = (
+    "vendors", "companies", "purchasing_organizations", "purchasing_groups", "languages", "materials",
+    "material_types",
+)
 
 
 class Warehouse:
@@ -58,25 +62,29 @@ def build_currency(wh: Warehouse, t: Mapping[str, DataFrame]) -> dict[str, DataF
     }
 
 
-def build_master_data(wh: Warehouse, t: Mapping[str, DataFrame],
-                      vendor_addresses: DataFrame | None = None) -> dict[str, DataFrame]:
-    built = {
-        "customers": master_data.customers(t["kna1"], t["adrc"]),
-        "vendors": master_data.vendors(t["lfa1"], vendor_addresses if vendor_addresses is not None else t["adrc"]),
-        "materials": master_data.materials(t["mara"], t["makt"]),
-        "material_types": master_data.material_types(t["t134"], t["t134t"]),
-        "countries": master_data.countries(t["t005"], t["t005t"]),
-        "sales_organizations": master_data.sales_organizations(t["tvko"], t["t001"], t["tvkot"]),
-        "distribution_channels": master_data.distribution_channels(t["tvtw"], t["tvtwt"]),
-        "divisions": master_data.divisions(t["tspa"], t["tspat"]),
-        "companies": master_data.companies(t["t001"]),
-        "purchasing_organizations": master_data.purchasing_organizations(t["t024e"]),
-        "purchasing_groups": master_data.purchasing_groups(t["t024"]),
-        "languages": master_data.languages(t["t002"]),
-        "delivery_block_reasons": master_data.delivery_block_reasons(t["tvlst"]),
-        "billing_block_reasons": master_data.billing_block_reasons(t["tvfst"]),
+def build_master_data(wh: Warehouse, t: Mapping[str, DataFrame], vendor_addresses: DataFrame | None = None,
+                      names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
+    """Store the master-data tables (all, or those in ``names``)."""
+    builders = {
+        "customers": lambda: master_data.customers(t["kna1"], t["adrc"]),
+        "vendors": lambda: master_data.vendors(
+            t["lfa1"], vendor_addresses if vendor_addresses is not None else t["adrc"]
+        ),
+        "materials": lambda: master_data.materials(t["mara"], t["makt"]),
+        "material_types": lambda: master_data.material_types(t["t134"], t["t134t"]),
+        "countries": lambda: master_data.countries(t["t005"], t["t005t"]),
+        "sales_organizations": lambda: master_data.sales_organizations(t["tvko"], t["t001"], t["tvkot"]),
+        "distribution_channels": lambda: master_data.distribution_channels(t["tvtw"], t["tvtwt"]),
+        "divisions": lambda: master_data.divisions(t["tspa"], t["tspat"]),
+        "companies": lambda: master_data.companies(t["t001"]),
+        "purchasing_organizations": lambda: master_data.purchasing_organizations(t["t024e"]),
+        "purchasing_groups": lambda: master_data.purchasing_groups(t["t024"]),
+        "languages": lambda: master_data.languages(t["t002"]),
+        "delivery_block_reasons": lambda: master_data.delivery_block_reasons(t["tvlst"]),
+        "billing_block_reasons": lambda: master_data.billing_block_reasons(t["tvfst"]),
     }
-    return {name: wh.store(df, "silver", name) for name, df in built.items()}
+    wanted = names if names is not None else tuple(builders)
+    return {name: wh.store(builders[name](), "silver", name) for name in wanted}
 
 
 def build_fiscal(wh: Warehouse, t: Mapping[str, DataFrame], params: RunParams) -> DataFrame:
@@ -84,7 +92,8 @@ def build_fiscal(wh: Warehouse, t: Mapping[str, DataFrame], params: RunParams) -
     return wh.store(dim, "silver", "fiscal_date_dimension")
 
 
-def build_sales_silver(wh: Warehouse, t: Mapping[str, DataFrame], factors: DataFrame) -> dict[str, DataFrame]:
+def build_sales_silver(wh: Warehouse, t: Mapping[str, DataFrame], factors: DataFrame,
+                       corrected: bool = False) -> dict[str, DataFrame]:
     pricing = wh.store(sales.pricing_conditions(t["konv"]), "silver", "pricing_conditions")
     confirmed = wh.store(sales.confirmed_quantities(t["vbep"]), "silver", "confirmed_quantities")
     ip = wh.store(sales.item_partners(t["vbpa"], t["kna1"]), "silver", "item_partners")
@@ -94,7 +103,9 @@ def build_sales_silver(wh: Warehouse, t: Mapping[str, DataFrame], factors: DataF
             sales.sales_orders(t["vbak"], t["vbap"], confirmed, ip, hp, pricing, factors), "silver", "sales_orders"
         ),
         "deliveries": wh.store(sales.deliveries(t["likp"], t["lips"], factors), "silver", "deliveries"),
-        "billing": wh.store(sales.billing(t["vbrk"], t["vbrp"], pricing, factors), "silver", "billing"),
+        "billing": wh.store(
+            sales.billing(t["vbrk"], t["vbrp"], pricing, factors, corrected=corrected), "silver", "billing"
+        ),
         "one_touch_orders": wh.store(
             sales.one_touch_orders(t["vbap"], t["vbep"], t["lips"], t["vbrp"]), "silver", "one_touch_orders"
         ),
@@ -102,23 +113,27 @@ def build_sales_silver(wh: Warehouse, t: Mapping[str, DataFrame], factors: DataF
     return out
 
 
+SALES_MARTS = ("sales_fulfilment", "sales_fulfilment_localized")
+
+
 def build_sales_marts(wh: Warehouse, t: Mapping[str, DataFrame], md: Mapping[str, DataFrame],
-                      one_touch: DataFrame, params: RunParams) -> dict[str, DataFrame]:
-    """Both sales marts, then their not-null report."""
+                      one_touch: DataFrame, params: RunParams,
+                      which: tuple[str, ...] = SALES_MARTS) -> dict[str, DataFrame]:
+    """The sales marts (both, or those in ``which``), then the not-null
+    report over the marts built."""
     dims = {name: md[name] for name in SALES_DIMENSIONS}
     facts = (t["vbak"], t["vbap"], t["vbep"], t["likp"], t["lips"], t["vbrp"], one_touch)
-    full = wh.store(marts.sales_fulfilment(*facts, dims), "gold", "sales_fulfilment")
-    local = wh.store(
-        marts.sales_fulfilment(*facts, dims, languages=params.languages), "gold", "sales_fulfilment_localized"
-    )
-    report = quality.not_null_report(full, "sales_fulfilment", marts.MART_KEY_COLUMNS).unionByName(
-        quality.not_null_report(local, "sales_fulfilment_localized", marts.MART_KEY_COLUMNS)
-    )
-    return {
-        "sales_fulfilment": full,
-        "sales_fulfilment_localized": local,
-        "sales_quality_report": wh.store(report, "gold", "sales_quality_report"),
-    }
+    out = {}
+    for name in which:
+        languages = params.languages if name == "sales_fulfilment_localized" else None
+        mart = marts.sales_fulfilment(*facts, dims, languages=languages, corrected=params.corrected)
+        out[name] = wh.store(mart, "gold", name)
+    reports = [quality.not_null_report(out[name], name, marts.MART_KEY_COLUMNS) for name in which]
+    report = reports[0]
+    for r in reports[1:]:
+        report = report.unionByName(r)
+    out["sales_quality_report"] = wh.store(report, "gold", "sales_quality_report")
+    return out
 
 
 def build_procurement(wh: Warehouse, t: Mapping[str, DataFrame], factors: DataFrame,
@@ -155,7 +170,7 @@ def refresh_models(spark: SparkSession, tables: Mapping[str, DataFrame], warehou
     cur = build_currency(wh, tables)
     md = build_master_data(wh, tables, vendor_addresses)
     fiscal_days = build_fiscal(wh, tables, params)
-    sales_silver = build_sales_silver(wh, tables, cur["currency_factors"])
+    sales_silver = build_sales_silver(wh, tables, cur["currency_factors"], params.corrected)
     build_sales_marts(wh, tables, md, sales_silver["one_touch_orders"], params)
     proc = build_procurement(wh, tables, cur["currency_factors"], params)
     build_vendor_mart(wh, tables, md, proc["po_schedule_lines"], cur["rate_intervals"], fiscal_days, params)

@@ -126,3 +126,13 @@ def test_marts(spark, docs):
     assert not [r for r in local if r.salesdocument_vbeln == "0000000006"]
     assert {r.fill_rate for r in local if r.salesdocument_vbeln == "0000000005"} == {None}
     assert {r.total_orders for r in local} == {5}
+
+
+def test_corrected_mart_totals_and_cycle_time(spark, docs):
+    vbak, vbap, vbep, likp, lips, vbrp = docs
+    one = sales.one_touch_orders(vbap, vbep, lips, vbrp)
+    rows = marts.sales_fulfilment(vbak, vbap, vbep, likp, lips, vbrp, one, _dims(spark), corrected=True).collect()
+    split = [r for r in rows if r.salesdocument_vbeln == "0000000003"]
+    assert {r.sales_order_quantity for r in split} == {10}
+    clean = [r for r in rows if r.salesdocument_vbeln == "0000000001"]
+    assert {r.order_cycle_time_days for r in clean} == {8}
