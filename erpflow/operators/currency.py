@@ -90,10 +90,13 @@ def lookup_rate(
     ``target_currency`` is a column name of ``df`` or a literal code wrapped
     in ``F.lit``.  Rows without a rate keep NULL.  There is no same-currency
     or cross-rate rule.  The join is an equi-join on tenant and currency pair
-    with the date range as residual condition; adaptive execution broadcasts
-    the interval table when it is small and falls back to a sort-merge join
-    (with skew splitting) when it is not.
+    with the date range as residual condition.  The interval table is
+    broadcast after its row count is checked (rate tables do not grow with
+    the documents); beyond the bound it is a shuffle join with skew
+    splitting.
     """
+    from erpflow.operators.joins import broadcast_if_bounded
+
     tgt = F.col(target_currency) if isinstance(target_currency, str) else target_currency
     r = intervals.where(F.col("kurst") == rate_type).select(
         F.col("mandt").alias("__r_mandt"),
@@ -103,6 +106,7 @@ def lookup_rate(
         F.col("valid_to").alias("__r_to"),
         F.col("ukurs").alias(rate_alias),
     )
+    r = broadcast_if_bounded(r)
     cond = (
         (F.col(client) == F.col("__r_mandt"))
         & (F.col(source_currency) == F.col("__r_fcurr"))
