@@ -346,3 +346,24 @@ def document_flow_summary(vbap: DataFrame, likp: DataFrame, lips: DataFrame, vbr
         F.col("billed").cast("decimal(25,3)"),
         "last_billing_date",
     )
+
+
+def return_rate_by_month(vbak: DataFrame, vbap: DataFrame, vbrp: DataFrame) -> DataFrame:
+    """Share of order item rows marked Returned, per tenant, sales
+    organization and month of item creation.
+
+    An order item row counts as returned when any of its invoice
+    combinations is Returned; the flag is reduced per item row first, then
+    aggregated per month with map-side combining.
+    """
+    df = return_order(order_items(vbak, vbap).join(invoice_items(vbrp), ITEM_KEY, "left"))
+    per_item = df.groupBy(*ITEM_KEY, "recordstamp", "vkorg", "erdat").agg(
+        F.max(F.when(F.col("return_order") == "Returned", 1).otherwise(0)).alias("returned")
+    )
+    out = per_item.groupBy("mandt", "vkorg", F.trunc("erdat", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("items"), F.sum("returned").alias("returned_items")
+    )
+    return out.select(
+        "mandt", "vkorg", "month", F.col("items").cast("bigint"), F.col("returned_items").cast("bigint"),
+        (F.col("returned_items").cast("double") / F.col("items").cast("double")).alias("return_share"),
+    )

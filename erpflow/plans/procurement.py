@@ -104,3 +104,10 @@ def vendor_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     return vendors.vendor_scorecard(
         _rollup(spark, source_dir), _invoices(spark, source_dir), ekko, ekpo, params().as_of
     )
+
+
+def vendor_cycle_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of vendor cycle time per
+    vendor and year."""
+    (ekko,) = src(spark, source_dir, "ekko")
+    return vendors.vendor_cycle_time_quantiles(_rollup(spark, source_dir), ekko)

@@ -95,3 +95,8 @@ def delivery_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct ordering customers per month."""
     return reporting.distinct_customers_by_month(*src(spark, source_dir, "vbak"))
+
+
+def return_rate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly share of returned order items per tenant and sales organization."""
+    return fulfilment.return_rate_by_month(*src(spark, source_dir, "vbak", "vbap", "vbrp"))

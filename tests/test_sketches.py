@@ -41,3 +41,27 @@ def test_distinct_customers_within_five_percent(spark, sf_dir):
         r = got[(mandt, vkorg, month)]
         assert r.orders == orders
         assert abs(r.customers - customers) <= 0.05 * customers
+
+
+def test_vendor_cycle_time_quantiles_within_rank_tolerance(spark, sf_dir):
+    from erpflow.plans import procurement
+    from erpflow.operators.vendors import PO_ITEM
+
+    rollup = procurement.po_item_rollup(spark, sf_dir).where("cycle_time_days is not null")
+    ekko = spark.read.parquet(f"{sf_dir}/ekko.parquet").select("mandt", "ebeln", "lifnr", "bedat")
+    groups = {}
+    for r in rollup.drop("bedat").join(ekko, ["mandt", "ebeln"]).select(*PO_ITEM, "lifnr", "bedat",
+                                                                        "cycle_time_days").collect():
+        groups.setdefault((r.mandt, r.lifnr, r.bedat.year), []).append(r.cycle_time_days)
+    got = {(r.mandt, r.lifnr, r.year): r for r in procurement.vendor_cycle_time_quantiles(spark, sf_dir).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        r = got[key]
+        assert r.items == n
+        for q, value in ((0.5, r.p50), (0.9, r.p90)):
+            target = math.ceil(q * n)
+            lo = values.index(value) + 1
+            hi = n - values[::-1].index(value)
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
