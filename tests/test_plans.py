@@ -34,3 +34,30 @@ def test_missing_column_stops_the_run(spark, scratch_dir):
     spark.createDataFrame([("100", "1")], "mandt string, vbeln string").write.parquet(f"{scratch_dir}/vbak.parquet")
     with pytest.raises(SourceSchemaError, match="vbak.erdat is missing"):
         read_source(spark, scratch_dir, "vbak")
+
+
+def test_source_validation_counts(spark, sf_dir):
+    from erpflow.plans.quality import raw_source_validation
+    from erpflow.sources.raw import RAW_SCHEMAS
+    from tests.compare import duck_rows
+
+    report = {(r.table_name, r.column_name): r for r in raw_source_validation(spark, sf_dir).collect()}
+    assert len(report) == sum(len(cols) for cols in RAW_SCHEMAS.values())
+    for table, cols in RAW_SCHEMAS.items():
+        counts = ", ".join(f"count(*) filter (where {c} is null)" for c, _ in cols)
+        _, rows = duck_rows(f"select count(*), {counts} from {table}", sf_dir)
+        total, *nulls = rows[0]
+        for (col, _), n in zip(cols, nulls):
+            r = report[(table, col)]
+            assert r.present and r.type_ok and r.null_rows == n and r.total_rows == total
+
+
+def test_validation_flags_mistyped_column(spark, scratch_dir):
+    from erpflow.sources.raw import source_validation_report
+
+    spark.createDataFrame([("100", "1", 5)], "mandt string, kurst string, ukurs int").write.parquet(
+        f"{scratch_dir}/tcurr.parquet"
+    )
+    rows = {r.column_name: r for r in source_validation_report(spark, scratch_dir, ["tcurr"]).collect()}
+    assert rows["ukurs"].present and not rows["ukurs"].type_ok
+    assert not rows["fcurr"].present and rows["fcurr"].null_rows is None and rows["fcurr"].total_rows == 1
