@@ -87,10 +87,22 @@ def fulfilment_grain(vbak: DataFrame, vbap: DataFrame, likp: DataFrame, lips: Da
     return items.join(delivery_items(likp, lips), ITEM_KEY, "left").join(invoice_items(vbrp), ITEM_KEY, "left")
 
 
+def with_order_cycle_time(df: DataFrame, *, corrected: bool = False) -> DataFrame:
+    """Days from order item creation to proof of delivery.
+
+    As the established report does, it is creation minus proof of delivery
+    (normally negative); ``corrected`` counts it the other way.  NULL
+    without actual goods issue, proof-of-delivery date or time.
+    """
+    missing = F.col("wadat_ist").isNull() | F.col("podat").isNull() | F.col("potim").isNull()
+    days = F.datediff("podat", "erdat") if corrected else F.datediff("erdat", "podat")
+    return df.withColumn("cycle_time_days", F.when(~missing, days))
+
+
 def with_fulfilment_labels(df: DataFrame) -> DataFrame:
     """Delivery-based labels on grain rows (quantities compared per row)."""
     pod, due, ordered, delivered, billed = "podat", "lfdat", "kwmeng", "lfimg", "fkimg"
-    no_pod = F.col("wadat_ist").isNull() | F.col("podat").isNull() | F.col("potim").isNull()
+    df = with_order_cycle_time(df)
     return df.withColumns(
         {
             "on_time": L.on_time_delivery(pod, due),
@@ -99,7 +111,6 @@ def with_fulfilment_labels(df: DataFrame) -> DataFrame:
             "otif": L.otif(pod, due, ordered, delivered),
             "open_order": L.open_order(ordered, delivered, billed),
             "blocked": L.blocked_order("lifsk", "faksk"),
-            "cycle_time_days": F.when(~no_pod, F.datediff("erdat", "podat")),
         }
     )
 
@@ -132,15 +143,13 @@ def order_cycle_time_corrected(vbak: DataFrame, vbap: DataFrame, likp: DataFrame
     """Cycle time from order item creation to proof of delivery, in days,
     positive, per order item and delivery item."""
     df = order_items(vbak, vbap).join(delivery_items(likp, lips), ITEM_KEY, "inner")
-    missing = (
-        F.col("wadat_ist").isNull() | F.col("podat").isNull() | F.col("potim").isNull() | F.col("erzet").isNull()
-    )
+    df = with_order_cycle_time(df, corrected=True)
     return df.select(
         *ITEM_KEY,
         "recordstamp",
         "delivery",
         "delivery_item",
-        F.when(~missing, F.datediff("podat", "erdat")).cast("int").alias("cycle_time_days"),
+        F.when(F.col("erzet").isNotNull(), F.col("cycle_time_days")).cast("int").alias("cycle_time_days"),
     )
 
 
@@ -178,7 +187,7 @@ def back_order_items(vbak: DataFrame, vbap: DataFrame, vbep: DataFrame) -> DataF
     )
 
 
-def return_order(df: DataFrame) -> DataFrame:
+def with_return_order(df: DataFrame) -> DataFrame:
     """Returned / NotReturned by the reference-document rules.
 
     Return orders (category H) are returned when the item references an
@@ -199,7 +208,7 @@ def return_order(df: DataFrame) -> DataFrame:
 def order_item_return_labels(vbak: DataFrame, vbap: DataFrame, vbrp: DataFrame) -> DataFrame:
     """Return label per order item row x invoice item."""
     df = order_items(vbak, vbap).join(invoice_items(vbrp), ITEM_KEY, "left")
-    return return_order(df).select(*ITEM_KEY, "recordstamp", "invoice", "invoice_item", "return_order")
+    return with_return_order(df).select(*ITEM_KEY, "recordstamp", "invoice", "invoice_item", "return_order")
 
 
 def _item_counts(vbak: DataFrame, vbap: DataFrame, likp: DataFrame, lips: DataFrame, vbrp: DataFrame):
@@ -356,7 +365,7 @@ def return_rate_by_month(vbak: DataFrame, vbap: DataFrame, vbrp: DataFrame) -> D
     combinations is Returned; the flag is reduced per item row first, then
     aggregated per month with map-side combining.
     """
-    df = return_order(order_items(vbak, vbap).join(invoice_items(vbrp), ITEM_KEY, "left"))
+    df = with_return_order(order_items(vbak, vbap).join(invoice_items(vbrp), ITEM_KEY, "left"))
     per_item = df.groupBy(*ITEM_KEY, "recordstamp", "vkorg", "erdat").agg(
         F.max(F.when(F.col("return_order") == "Returned", 1).otherwise(0)).alias("returned")
     )
