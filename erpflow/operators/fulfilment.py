@@ -254,13 +254,11 @@ def client_order_totals(vbak: DataFrame, vbap: DataFrame, likp: DataFrame, lips:
     per_item = n_orders.join(n_deliveries, ITEM_KEY, "left").join(n_invoices, ITEM_KEY, "left")
     n_del = F.coalesce(F.col("n_del"), F.lit(0))
     totals = per_item.groupBy("mandt").agg(
+        F.count_distinct("vbeln").alias("total_orders"),
         F.sum(F.col("n_rows") * F.greatest(n_del, F.lit(1)) * _invoice_weight()).alias("total_order_items"),
         F.sum(F.col("n_rows") * n_del * _invoice_weight()).alias("total_deliveries"),
     )
-    orders = n_orders.select("mandt", "vbeln").distinct().groupBy("mandt").agg(
-        F.count(F.lit(1)).alias("total_orders")
-    )
-    return orders.join(totals, "mandt").select(
+    return totals.select(
         "mandt",
         F.col("total_orders").cast("bigint"),
         F.col("total_order_items").cast("bigint"),

@@ -73,8 +73,12 @@ def po_schedule_lines(ekko: DataFrame, ekpo: DataFrame, eket: DataFrame) -> Data
     """Standard PO items (NB, ENB; item category not 2) with their latest due
     date and the tolerances as quantities.  Schedule lines are aggregated to
     the item before the join."""
-    head = ekko.where(F.col("bsart").isin(*STANDARD_ORDER_TYPES)).select("mandt", "ebeln", "lifnr", "bedat")
-    items = ekpo.where(F.col("pstyp") != "2").select(*PO_ITEM, "menge", "untto", "uebto", "elikz", "matnr", "mtart")
+    head = ekko.where(F.col("bsart").isin(*STANDARD_ORDER_TYPES)).select(
+        "mandt", "ebeln", "lifnr", "bedat", "waers", "bukrs"
+    )
+    items = ekpo.where(F.col("pstyp") != "2").select(
+        *PO_ITEM, "menge", "untto", "uebto", "elikz", "matnr", "mtart", "netpr", "netwr"
+    )
     sched = eket.groupBy(*PO_ITEM).agg(
         F.max("eindt").alias("eindt"), F.max("bedat").alias("schedule_bedat")
     )

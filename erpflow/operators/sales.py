@@ -186,14 +186,32 @@ def deliveries(likp: DataFrame, lips: DataFrame, factors: DataFrame) -> DataFram
     return with_date_parts(df, "podat", ("year", "quarter", "month", "week", "day"))
 
 
-def with_billing_counts(df: DataFrame, date_col: str = "fkdat") -> DataFrame:
+def billing_period_counts(vbrk: DataFrame, vbrp: DataFrame, date_col: str = "fkdat") -> DataFrame:
+    """Invoice item rows per billing year, month and ISO week of the header
+    date (NULL dates form one group), across tenants.
+
+    Items are counted per invoice first (map-side combined) and then
+    joined to their header, so the item table is never joined row by row
+    for the counts.
+    """
+    per_invoice = vbrp.groupBy("mandt", "vbeln").agg(F.count(F.lit(1)).alias("n"))
+    d = F.col(date_col)
+    dated = per_invoice.join(vbrk.select("mandt", "vbeln", date_col), ["mandt", "vbeln"], "inner")
+    return dated.groupBy(
+        F.year(d).alias("billing_year"), F.month(d).alias("billing_month"), F.weekofyear(d).alias("billing_week")
+    ).agg(F.sum("n").alias("n"))
+
+
+def with_billing_counts(df: DataFrame, date_col: str = "fkdat", weekly: DataFrame | None = None) -> DataFrame:
     """Row counts per billing year, year-month and year-month-week on every
     row, across all tenants; NULL dates form one group.
 
     The counts are aggregated (map-side combined) and joined back on a
     null-safe key instead of a window, because a window per year would put
     a whole year in one task.  The count tables are bounded by the number
-    of calendar weeks in the data and are broadcast.
+    of calendar weeks in the data and are broadcast.  ``weekly`` may supply
+    precomputed week counts (``billing_period_counts``); otherwise they are
+    counted from ``df``.
     """
     d = F.col(date_col)
     parts = {
@@ -202,7 +220,8 @@ def with_billing_counts(df: DataFrame, date_col: str = "fkdat") -> DataFrame:
         "billing_week": F.weekofyear(d),
     }
     df = df.withColumns(parts)
-    weekly = df.groupBy("billing_year", "billing_month", "billing_week").agg(F.count(F.lit(1)).alias("n"))
+    if weekly is None:
+        weekly = df.groupBy("billing_year", "billing_month", "billing_week").agg(F.count(F.lit(1)).alias("n"))
     yearly = weekly.groupBy("billing_year").agg(F.sum("n").alias("count_year"))
     monthly = weekly.groupBy("billing_year", "billing_month").agg(F.sum("n").alias("count_month"))
     weekly = weekly.withColumnRenamed("n", "count_week")
@@ -222,7 +241,7 @@ def billing_items_dated(vbrk: DataFrame, vbrp: DataFrame) -> DataFrame:
     year, month and week.  ``day_of_billing_date`` holds the quarter, as the
     established report does."""
     df = vbrp.select("mandt", "vbeln", "posnr").join(vbrk.select("mandt", "vbeln", "fkdat"), ["mandt", "vbeln"])
-    df = with_billing_counts(df)
+    df = with_billing_counts(df, weekly=billing_period_counts(vbrk, vbrp))
     q = F.quarter("fkdat")
     return df.select(
         "mandt",
@@ -261,7 +280,7 @@ def billing(vbrk: DataFrame, vbrp: DataFrame, pricing: DataFrame, factors: DataF
     )
     df = df.join(reb, cond, "left").drop("__p_mandt", "__p_knumv", "__p_kposn")
     df = scale_amounts(df, factors, "waerk", ["netwr", "netwr_hdr", "mwsbk", "mwsbp", "rebate"])
-    df = with_billing_counts(df)
+    df = with_billing_counts(df, weekly=billing_period_counts(vbrk, vbrp))
     day = F.dayofmonth("fkdat") if corrected else F.quarter("fkdat")
     return df.withColumns({"billing_quarter": F.quarter("fkdat"), "day_of_billing_date": day})
 

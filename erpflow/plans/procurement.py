@@ -14,9 +14,10 @@ def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return procurement.po_schedule_lines(*src(spark, source_dir, "ekko", "ekpo", "eket"))
 
 
-def _rollup(spark: SparkSession, source_dir: str, corrected: bool = False) -> DataFrame:
+def _rollup(spark: SparkSession, source_dir: str, corrected: bool = False, carry: bool = True) -> DataFrame:
     (ekbe,) = src(spark, source_dir, "ekbe")
-    return vendors.po_item_rollup(_lines(spark, source_dir), ekbe, corrected=corrected)
+    attrs = vendors.ITEM_ATTRIBUTES if carry else ()
+    return vendors.po_item_rollup(_lines(spark, source_dir), ekbe, corrected=corrected, carry=attrs)
 
 
 def _invoices(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def goods_receipt_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def po_item_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Goods movements collapsed to one row per PO item."""
-    return _rollup(spark, source_dir)
+    return _rollup(spark, source_dir, carry=False)
 
 
 def invoice_receipt_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def _amounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def po_amounts_in_usd(spark: SparkSession, source_dir: str) -> DataFrame:
     """PO item amounts in US dollars at the PO date."""
-    return _amounts(spark, source_dir).drop("bedat")
+    return _amounts(spark, source_dir).drop("bedat", "lifnr")
 
 
 def spend_by_vendor_month_usd(spark: SparkSession, source_dir: str) -> DataFrame:
