@@ -13,11 +13,6 @@ def src(spark: SparkSession, source_dir: str, *tables: str) -> list[DataFrame]:
     return [read_source(spark, source_dir, t) for t in tables]
 
 
-def scalar_row(df: DataFrame):
-    """First row of a one-row aggregate (a handful of scalars)."""
-    return df.first()
-
-
 def params() -> RunParams:
     return DEFAULT_PARAMS
 
