@@ -64,9 +64,12 @@ def purchase_history_receipts(ekbe: DataFrame, factors: DataFrame) -> DataFrame:
 
 def po_schedule(eket: DataFrame) -> DataFrame:
     """Schedule lines with year, month, ISO week and quarter of the due date
-    and the order date."""
-    df = with_date_parts(eket, "eindt", ("year", "month", "week", "quarter"))
-    return with_date_parts(df, "bedat", ("year", "month", "week", "quarter"))
+    and the order date; other schedule-line columns follow."""
+    parts = ("year", "month", "week", "quarter")
+    df = with_date_parts(with_date_parts(eket, "eindt", parts), "bedat", parts)
+    lead = ["mandt", "ebeln", "ebelp", "etenr"]
+    lead += ["eindt", *[f"eindt_{p}" for p in parts], "bedat", *[f"bedat_{p}" for p in parts]]
+    return df.select(*lead, *[c for c in df.columns if c not in lead])
 
 
 def po_schedule_lines(ekko: DataFrame, ekpo: DataFrame, eket: DataFrame) -> DataFrame:

@@ -129,7 +129,8 @@ def build_sales_marts(wh: Warehouse, t: Mapping[str, DataFrame], md: Mapping[str
         rows = marts.sales_fulfilment_rows(*facts, dims, languages=languages, corrected=params.corrected)
         # The per-tenant totals aggregate the rows; checkpointing them into the
         # shared folder first keeps the join lineage from running twice.
-        out[name] = wh.store(marts.finish_sales_fulfilment(rows.checkpoint()), "gold", name)
+        finished = marts.finish_sales_fulfilment(rows.checkpoint(), localized=languages is not None)
+        out[name] = wh.store(finished, "gold", name)
     reports = [quality.not_null_report(out[name], name, marts.MART_KEY_COLUMNS) for name in which]
     report = reports[0]
     for r in reports[1:]:
