@@ -113,7 +113,7 @@ def build_sales_silver(wh: Warehouse, t: Mapping[str, DataFrame], factors: DataF
     return out
 
 
-SALES_MARTS = ("sales_fulfilment", "sales_fulfilment_localized")
+SALES_MARTS = ("sales_fulfilment_mart", "sales_fulfilment_mart_localized")
 
 
 def build_sales_marts(wh: Warehouse, t: Mapping[str, DataFrame], md: Mapping[str, DataFrame],
@@ -125,7 +125,7 @@ def build_sales_marts(wh: Warehouse, t: Mapping[str, DataFrame], md: Mapping[str
     facts = (t["vbak"], t["vbap"], t["vbep"], t["likp"], t["lips"], t["vbrp"], one_touch)
     out = {}
     for name in which:
-        languages = params.languages if name == "sales_fulfilment_localized" else None
+        languages = params.languages if name == "sales_fulfilment_mart_localized" else None
         rows = marts.sales_fulfilment_rows(*facts, dims, languages=languages, corrected=params.corrected)
         # The per-tenant totals aggregate the rows; checkpointing them into the
         # shared folder first keeps the join lineage from running twice.
@@ -143,12 +143,12 @@ def build_procurement(wh: Warehouse, t: Mapping[str, DataFrame], factors: DataFr
                       params: RunParams) -> dict[str, DataFrame]:
     docs = wh.store(procurement.purchase_documents(t["ekko"], t["ekpo"], factors), "silver", "purchase_documents")
     hist = wh.store(procurement.purchase_history(t["ekbe"], factors), "silver", "purchase_history")
-    sched = wh.store(procurement.po_schedule(t["eket"]), "gold", "po_schedule")
+    sched = wh.store(procurement.po_schedule(t["eket"]), "gold", "po_schedule_mart")
     lines = wh.store(procurement.po_schedule_lines(t["ekko"], t["ekpo"], t["eket"]), "silver", "po_schedule_lines")
     receipts = wh.store(
         procurement.goods_receipts(lines, t["ekbe"], corrected=params.corrected), "silver", "goods_receipts"
     )
-    return {"purchase_documents": docs, "purchase_history": hist, "po_schedule": sched,
+    return {"purchase_documents": docs, "purchase_history": hist, "po_schedule_mart": sched,
             "po_schedule_lines": lines, "goods_receipts": receipts}
 
 
@@ -162,7 +162,7 @@ def build_vendor_mart(wh: Warehouse, t: Mapping[str, DataFrame], md: Mapping[str
         md["purchasing_organizations"], md["purchasing_groups"], md["languages"], md["materials"],
         md["material_types"], fiscal_days, params,
     )
-    return wh.store(mart, "gold", "vendor_performance")
+    return wh.store(mart, "gold", "vendor_performance_mart")
 
 
 def refresh_models(spark: SparkSession, tables: Mapping[str, DataFrame], warehouse: str,

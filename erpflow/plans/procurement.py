@@ -30,8 +30,8 @@ def po_schedule_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     table (replaced in full) and return the stored table."""
     (eket,) = src(spark, source_dir, "eket")
     warehouse = work_dir(spark, "po_schedule_mart")
-    write_model(procurement.po_schedule(eket), warehouse, "gold", "po_schedule")
-    return read_model(spark, warehouse, "gold", "po_schedule")
+    write_model(procurement.po_schedule(eket), warehouse, "gold", "po_schedule_mart")
+    return read_model(spark, warehouse, "gold", "po_schedule_mart")
 
 
 def po_schedule_lines(spark: SparkSession, source_dir: str) -> DataFrame:
