@@ -31,7 +31,9 @@ def hourly_calendar(spark: SparkSession, start: dt.datetime = HOURLY_START, hour
 
     ``day_of_week`` counts Sunday as 0; ``week`` is the ISO week.
     """
-    ts = F.timestamp_add("HOUR", F.col("id"), F.lit(start).cast("timestamp_ntz"))
+    # From text, so the start does not depend on any time zone.
+    first = F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    ts = F.timestamp_add("HOUR", F.col("id"), first)
     base = spark.range(0, hours).select(ts.alias("ts"))
     d = F.to_date("ts")
     return base.select(
