@@ -136,3 +136,17 @@ def test_corrected_mart_totals_and_cycle_time(spark, docs):
     assert {r.sales_order_quantity for r in split} == {10}
     clean = [r for r in rows if r.salesdocument_vbeln == "0000000001"]
     assert {r.order_cycle_time_days for r in clean} == {8}
+
+
+def test_mart_plan_has_no_tenant_window_or_product(spark, docs):
+    from tests.test_plans import assert_no_tenant_window, plan
+
+    vbak, vbap, vbep, likp, lips, vbrp = docs
+    one = sales.one_touch_orders(vbap, vbep, lips, vbrp)
+    from tests.test_plans import window_partitions
+
+    mart = marts.sales_fulfilment(vbak, vbap, vbep, likp, lips, vbrp, one, _dims(spark))
+    text = plan(mart)
+    assert "CartesianProduct" not in text and "BatchEvalPython" not in text
+    assert ["mandt", "vbeln", "posnr"] in window_partitions(mart)
+    assert_no_tenant_window(mart)
