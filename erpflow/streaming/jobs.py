@@ -11,17 +11,27 @@ from erpflow.sources.raw import read_source
 from erpflow.sources.store import work_dir
 from erpflow.streaming import totals
 from erpflow.streaming.incremental import FulfilmentRefresh
-from erpflow.streaming.versions import upsert_newest
+from erpflow.streaming.versions import is_directory, upsert_newest
 
 # Arrival cut-off used to replay the extracts as two consecutive runs.
 REPLAY_CUTOFF = dt.date(2024, 1, 1)
 
 
+def _extract_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Stream a raw table stored as ``{table}.parquet``: a folder of files is
+    streamed as it is, a single file through a file-name filter on its
+    folder (a file cannot be a stream source by itself)."""
+    path = f"{source_dir}/{table}.parquet"
+    if is_directory(spark, path):
+        return totals.read_extract_stream(spark, path, table)
+    return totals.read_extract_stream(spark, source_dir, table, f"{table}.parquet")
+
+
 def delivery_stream_item_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered quantity per referenced order item from delivery items read
     as a stream."""
     run = work_dir(spark, "delivery_stream_item_totals")
-    stream = totals.read_extract_stream(spark, source_dir, "lips", "lips.parquet")
+    stream = _extract_stream(spark, source_dir, "lips")
     totals.run_partial_totals(stream, totals.delivery_partials, f"{run}/partials", f"{run}/checkpoint")
     return totals.delivery_item_totals(totals.read_partials(spark, f"{run}/partials", totals.DELIVERY_PARTIALS))
 
@@ -30,7 +40,7 @@ def goods_receipt_stream_daily(spark: SparkSession, source_dir: str) -> DataFram
     """Daily receipts, rejections and reversals from purchase history read
     as a stream."""
     run = work_dir(spark, "goods_receipt_stream_daily")
-    stream = totals.read_extract_stream(spark, source_dir, "ekbe", "ekbe.parquet")
+    stream = _extract_stream(spark, source_dir, "ekbe")
     totals.run_partial_totals(stream, totals.receipt_partials, f"{run}/partials", f"{run}/checkpoint")
     return totals.daily_receipt_totals(totals.read_partials(spark, f"{run}/partials", totals.RECEIPT_PARTIALS))
 

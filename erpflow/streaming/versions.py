@@ -41,6 +41,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     versions = committed_versions(spark, table_dir)
     return spark.read.parquet(version_path(table_dir, versions[-1])) if versions else None

@@ -82,3 +82,13 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf_dir, scratch_dir):
     again = refresh.run("run-1", new)  # a recorded run is skipped
     full = incremental.fulfilment_labels_current(*(t[n] for n in incremental.TABLES))
     assert canon_rows(again.collect()) == canon_rows(full.collect())
+
+
+def test_stream_jobs_read_single_files_and_folders(spark, sf_dir, scratch_dir):
+    from erpflow.streaming import jobs
+
+    ekbe = read_source(spark, sf_dir, "ekbe")
+    ekbe.repartition(3).write.parquet(f"{scratch_dir}/ekbe.parquet")
+    from_folder = jobs.goods_receipt_stream_daily(spark, scratch_dir)
+    from_file = jobs.goods_receipt_stream_daily(spark, sf_dir)
+    assert canon_rows(from_folder.collect()) == canon_rows(from_file.collect())
