@@ -55,6 +55,14 @@ def hourly_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return calendars.hourly_calendar(spark, lo, hours)
 
 
+def _shift_years(day: dt.date, years: int) -> dt.date:
+    """The same day ``years`` later; February 29 becomes the 28th in common years."""
+    try:
+        return day.replace(year=day.year + years)
+    except ValueError:
+        return day.replace(year=day.year + years, day=28)
+
+
 def _widen(default_lo, default_hi, lo, hi):
     if lo is None:
         return default_lo, default_hi
@@ -66,8 +74,8 @@ def daily_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     to every order creation date."""
     (vbak,) = src(spark, source_dir, "vbak")
     as_of = params().as_of
-    default_lo = as_of.replace(year=as_of.year - 20)
-    default_hi = as_of.replace(year=as_of.year + 20)
+    default_lo = _shift_years(as_of, -20)
+    default_hi = _shift_years(as_of, 20)
     start, end = _widen(default_lo, default_hi, *column_bounds(vbak, "erdat"))
     return calendars.daily_calendar(spark, start, end)
 
