@@ -17,10 +17,14 @@ BLOCK_BYTES = 1 << 20
 SPACES = (9, 10, 11, 12, 13, 32)
 
 _rng = np.random.Generator(np.random.PCG64(20240229))
-_IS_WORD = np.ones(256, dtype=bool)
-_IS_WORD[list(SPACES)] = False
-_BYTE_VALUE = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-_BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
+#: Bytes that words consist of: all but spaces, or only letters, digits and all beyond ASCII.
+UNSPACED = np.ones(256, dtype=bool)
+UNSPACED[list(SPACES)] = False
+UNPUNCTUATED = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+#: What each byte adds to a hash, with and without the case of A-Z.
+CASED = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+UNCASED = CASED.copy()
+UNCASED[65:91] = UNCASED[97:123]
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: dict[str, np.ndarray] = {}
 
@@ -87,10 +91,18 @@ def text_slices(column: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYT
         row = stop
 
 
-def find_words(first: int, data: np.ndarray, offsets: np.ndarray) -> TextBlock:
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Hashes of the byte ranges ``start:end``, from one running sum over all bytes."""
+    up, down = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(values[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * down[start])
+
+
+def find_words(first: int, data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = UNSPACED) -> TextBlock:
     """Words and word hashes of the rows of one slice."""
     n = len(data)
-    word = _IS_WORD[data]
+    word = word_bytes[data]
     before = np.zeros(n + 1, dtype=bool)
     before[1:] = word
     after = np.zeros(n + 1, dtype=bool)
@@ -99,16 +111,12 @@ def find_words(first: int, data: np.ndarray, offsets: np.ndarray) -> TextBlock:
     after[offsets] = False
     start = np.flatnonzero(word & ~before[:n])
     end = np.flatnonzero(word & ~after[1:]) + 1
-    up, down = _powers(n + 1)
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * up[:n], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * down[start])
-    return TextBlock(first, data, offsets, start, end, np.searchsorted(start, offsets), hashes)
+    return TextBlock(first, data, offsets, start, end, np.searchsorted(start, offsets), span_hashes(data, start, end, UNCASED))
 
 
-def blocks(column: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
-    for piece in text_slices(column, block_bytes):
-        yield find_words(*piece)
+def blocks(column: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray = UNSPACED) -> Iterator[TextBlock]:
+    for piece in text_slices(column):
+        yield find_words(*piece, word_bytes)
 
 
 def shingles(block: TextBlock, size: int) -> tuple[np.ndarray, np.ndarray]:
