@@ -32,6 +32,8 @@ from erpflow.llm.tables import stored
 from erpflow.llm.words import CASED, UNPUNCTUATED, span_hashes, text_slices
 
 SPACE = "▁"
+#: Stands for U+2581 in a text while its pieces are looked up: no vocabulary has this private character.
+NO_PIECE = "\uf8ff"
 #: Units of the dictionary that is solved as a relation.
 DICTIONARY_UNITS = 200_000
 LONGEST_UNIT = 48
@@ -72,7 +74,7 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 def best_path(unit: str, vocabulary: Vocabulary, longest: int) -> list[int]:
     """Ids of the best segmentation of one unit; of equal ones, the higher last id."""
-    symbols = unit.replace(SPACE, "\0").replace(" ", SPACE)
+    symbols = unit.replace(SPACE, NO_PIECE).replace(" ", SPACE)
     best: list[tuple[float, int, int]] = [(0.0, 0, 0)]
     for end in range(1, len(symbols) + 1):
         edges = []
@@ -142,7 +144,7 @@ def solve_units(units: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     spark = units.sparkSession
     table = [(p, i, vocabulary.scores[p]) for p, i in vocabulary.ids.items()]
     pieces = F.broadcast(spark.createDataFrame(table, "piece string, id int, score double"))
-    places = units.select("unit", F.translate("unit", " " + SPACE, SPACE + "\u0001").alias("symbols"), F.explode(F.expr("sequence(0, length(unit) - 1)")).alias("start"))
+    places = units.select("unit", F.translate("unit", " " + SPACE, SPACE + NO_PIECE).alias("symbols"), F.explode(F.expr("sequence(0, length(unit) - 1)")).alias("start"))
     spans = places.select("*", F.explode(F.expr(f"sequence(start + 1, least(length(unit), start + {vocabulary.longest}))")).alias("end"))
     edges = (
         spans.withColumn("piece", F.expr("substring(symbols, start + 1, end - start)"))
