@@ -182,15 +182,21 @@ class Dictionary:
 def build_dictionary(texts: DataFrame, vocabulary: Vocabulary, *, size: int = DICTIONARY_UNITS) -> Dictionary:
     counts = texts.mapInArrow(_unit_counts, "unit string, count long").groupBy("unit").agg(F.sum("count").alias("count"))
     frequent = stored(counts.orderBy(F.desc("count"), "unit").limit(size).select("unit"), "units")
-    solved = solve_units(frequent.repartition("unit"), vocabulary).toArrow()
+    solved = solve_units(frequent.repartition("unit"), vocabulary).select("unit", "path.id", "path.start").toArrow().combine_chunks()
     units = solved.column("unit").to_pylist()
-    paths = [_with_bytes(u, [(e["id"], e["start"]) for e in p], vocabulary) for u, p in zip(units, solved.column("path").to_pylist())]
+    ids, starts = (solved.column(c).combine_chunks() for c in ("id", "start"))
+    bounds = np.asarray(ids.offsets) - ids.offsets[0].as_py()
+    ids, starts = ids.flatten().to_numpy(), starts.flatten().to_numpy()
+    paths = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+    for i in np.unique(np.searchsorted(bounds, np.flatnonzero(ids < 0), "right") - 1):
+        path = list(zip(paths[i].tolist(), starts[bounds[i] : bounds[i + 1]].tolist()))
+        paths[i] = np.array(_with_bytes(units[i], path, vocabulary), dtype=np.int32)
     encoded = [u.encode() for u in units]
     ends = np.cumsum([0, *map(len, encoded)])
     hashes = span_hashes(np.frombuffer(b"".join(encoded), np.uint8), ends[:-1], ends[1:], CASED)
     order = np.argsort(hashes)
     lengths = np.array([len(paths[i]) for i in order], dtype=np.int64)
-    return Dictionary(hashes[order], np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64), np.array([p for i in order for p in paths[i]], dtype=np.int32))
+    return Dictionary(hashes[order], np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64), np.concatenate([np.zeros(0, np.int32), *(paths[i] for i in order)]))
 
 
 def _encoded(vocabulary_sent, dictionary_sent):
