@@ -103,6 +103,23 @@ def _steps(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return bounds, np.repeat(bounds[:-1], counts) + position // STEP
 
 
+def _row_sums(matrix: np.ndarray, rows: np.ndarray, weights: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
+    """Weighted sums of the ``rows`` of ``matrix`` for each of ``size`` sorted groups.
+
+    Adds the first row of every group, then the second of every group that has
+    one, and so on, since numpy is slow at sums of many short runs.
+    """
+    out = np.zeros((size, matrix.shape[1]), np.float32)
+    starts = np.flatnonzero(np.diff(groups, prepend=-1))
+    place = np.arange(len(groups)) - np.repeat(starts, np.diff(np.append(starts, len(groups))))
+    order = np.argsort(place, kind="stable")
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(place))])
+    for begin, end in zip(bounds[:-1], bounds[1:]):
+        own = order[begin:end]
+        out[groups[own]] += matrix[rows[own]] * weights[own, None]
+    return out
+
+
 def _occurrences(terms: np.ndarray):
     """(number of passages, terms of each passage with one) of each block of texts."""
 
@@ -140,11 +157,10 @@ def _products(weights: np.ndarray, probes: np.ndarray, rows_each: int):
                 terms = at[start : start + int(own.sum())]
                 if not len(terms):
                     continue
-                latent = np.add.reduceat(probes[terms] * weights[terms, None], np.concatenate([[0], np.cumsum(own)[:-1]]), axis=0)
+                passage = np.repeat(np.arange(len(own)), own)
+                latent = _row_sums(probes, terms, weights[terms], passage, len(own))
                 order = np.argsort(terms, kind="stable")
-                firsts = np.flatnonzero(np.diff(terms[order], prepend=-1))
-                passage = np.repeat(np.arange(len(own)), own)[order]
-                total[terms[order][firsts]] += np.add.reduceat(latent[passage] * weights[terms[order], None], firsts, axis=0)
+                total += _row_sums(latent, passage[order], weights[terms[order]], terms[order], len(total))
         slices = [total[i : i + rows_each].tobytes() for i in range(0, len(total), rows_each)]
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(slices))), pa.array(slices, pa.binary())], ["slice", "data"])
 
@@ -208,17 +224,13 @@ def _leaks_of_block(block: TextBlock, space: LatentSpace, parts: list[Part], dir
     steps = int(bounds[-1])
     if not len(words):
         return {}
-    filled, first = np.unique(step_of[words], return_index=True)
-    latent = np.zeros((steps + WINDOW_STEPS, space.axes.shape[1]), np.float32)
-    mass = np.zeros(steps + WINDOW_STEPS)
-    latent[filled] = np.add.reduceat(space.axes[at] * space.weights[at, None], first, axis=0)
-    mass[filled] = np.add.reduceat(space.weights[at], first)
+    latent = _row_sums(space.axes, at, space.weights[at], step_of[words], steps + WINDOW_STEPS)
+    mass = np.bincount(step_of[words], space.weights[at], steps)
     row_of = np.repeat(np.arange(len(block)), np.diff(bounds))
     last = bounds[row_of + 1]
     reach = np.minimum(np.arange(steps) + WINDOW_STEPS, last)
     sums = np.concatenate([[0], np.cumsum(mass)])
-    lightest = min((space.weights[np.searchsorted(space.terms, p.words[np.isin(p.words, space.terms)])].sum() for p in parts), default=0)
-    windows = np.flatnonzero(sums[reach] - sums[:steps] >= max(0.4 * lightest, 1e-9))
+    windows = np.flatnonzero(sums[reach] > sums[:steps])
     out: dict[tuple[int, int], float] = {}
     for begin in range(0, len(windows), 8192):
         own = windows[begin : begin + 8192]
