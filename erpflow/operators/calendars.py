@@ -38,12 +38,12 @@ def hourly_calendar(spark: SparkSession, start: dt.datetime = HOURLY_START, hour
     d = F.to_date("ts")
     return base.select(
         d.alias("date"),
-        F.date_format("ts", "HH:mm:ss").alias("time"),
+        F.format_string("%02d:%02d:%02d", F.hour("ts"), F.minute("ts"), F.second("ts").cast("int")).alias("time"),
         "ts",
         F.year("ts").alias("year"),
         F.quarter("ts").alias("quarter"),
         F.month("ts").alias("month"),
-        F.date_format("ts", "MMM").alias("month_name"),
+        F.date_format(d, "MMM").alias("month_name"),
         F.dayofmonth("ts").alias("day_of_month"),
         day_of_week_sunday0(d).alias("day_of_week"),
         F.weekofyear("ts").alias("week"),

@@ -360,12 +360,20 @@ def return_rate_by_month(vbak: DataFrame, vbap: DataFrame, vbrp: DataFrame) -> D
     organization and month of item creation.
 
     An order item row counts as returned when any of its invoice
-    combinations is Returned; the flag is reduced per item row first, then
-    aggregated per month with map-side combining.
+    combinations is Returned.  Each row meets at most one of its item's distinct
+    invoice references, the one it shares, so that every row counts once,
+    repeated ones too.
     """
-    df = with_return_order(order_items(vbak, vbap).join(invoice_items(vbrp), ITEM_KEY, "left"))
-    per_item = df.groupBy(*ITEM_KEY, "recordstamp", "vkorg", "erdat").agg(
-        F.max(F.when(F.col("return_order") == "Returned", 1).otherwise(0)).alias("returned")
+    references = invoice_items(vbrp).select(
+        F.struct(*ITEM_KEY).alias("invoiced"), "b_vgbel", "b_vgpos"
+    ).distinct()
+    items = order_items(vbak, vbap)
+    shared = (
+        (F.struct(*[items[c] for c in ITEM_KEY]) == F.col("invoiced"))
+        & (items["vgbel"] == F.col("b_vgbel")) & (items["vgpos"] == F.col("b_vgpos"))
+    )
+    per_item = with_return_order(items.join(references, shared, "left")).withColumn(
+        "returned", F.when(F.col("return_order") == "Returned", 1).otherwise(0)
     )
     out = per_item.groupBy("mandt", "vkorg", F.trunc("erdat", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("items"), F.sum("returned").alias("returned_items")

@@ -48,9 +48,11 @@ def converted_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
 def hourly_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly calendar spanning the record stamps of the order items."""
     (vbap,) = src(spark, source_dir, "vbap")
-    lo, hi = column_bounds(vbap.select(F.date_trunc("hour", "recordstamp").alias("h")), "h")
+    lo, hi = column_bounds(vbap, "recordstamp")
     if lo is None:
         return calendars.hourly_calendar(spark, dt.datetime(2004, 1, 1), 0)
+    # Cut to the hour here: Spark's own truncation would pass through the session's time zone.
+    lo, hi = (t.replace(minute=0, second=0, microsecond=0, tzinfo=None) for t in (lo, hi))
     hours = int((hi - lo).total_seconds() // 3600) + 1
     return calendars.hourly_calendar(spark, lo, hours)
 
