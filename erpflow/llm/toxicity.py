@@ -89,19 +89,28 @@ def fit_ordinal(rows: np.ndarray, features: np.ndarray, grades: np.ndarray, n_fe
     return values[:n_features], np.cumsum(np.concatenate([cuts[:1], np.exp(cuts[1:])]))
 
 
-def train_severity(labelled: DataFrame, *, training_docs: int = TRAINING_DOCS) -> SeverityModel | None:
-    """Fit a model on ``labelled(id, text, toxic)`` with ``toxic`` 0 or 1.
+def labelled_sample(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", training_docs: int = TRAINING_DOCS) -> DataFrame:
+    """(``id``, ``text``, ``toxic``) of about ``training_docs`` labelled rows of ``docs``.
+
+    The sample is drawn from ``labels`` by a hash of the id, so it is small
+    enough to go to every task and no text is shuffled.  Rows without label,
+    id or text take no part.
+    """
+    known = labels.where(F.col("toxic").isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), "toxic").distinct()
+    share = min(1.0, training_docs / max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < share * 1_000_003)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    return texts.join(F.broadcast(chosen), "id")
+
+
+def train_severity(sample: DataFrame) -> SeverityModel | None:
+    """Fit a model on ``sample(id, text, toxic)`` with ``toxic`` 0 or 1.
 
     Labels only say whether a text is toxic.  Grades of toxic texts follow from
     how many of the telling words each one holds: thirds of equal size.  None
     unless both labels occur.
     """
-    labelled = labelled.where("toxic is not null and text is not null")
-    total = labelled.count()
-    if not total:
-        return None
-    share = min(1.0, training_docs / total)
-    sample = labelled.where(F.pmod(F.xxhash64("text", "id"), F.lit(1_000_003)) < share * 1_000_003)
+    sample = sample.where("toxic is not null and text is not null")
     words = sample.select("id", F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(_labelled_words, "id long, toxic int, words array<long>")
     kinds = {r[0]: r[1] for r in sample.groupBy(F.col("toxic").cast("int")).count().collect()}
     if not kinds.get(0) or not kinds.get(1):
@@ -177,6 +186,5 @@ def grade_severity(docs: DataFrame, model: SeverityModel | None, *, id_col: str
 def document_severity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Severity of toxic language in every document, learned from the labelled ones."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{source_dir}/labels.parquet").select(F.col("doc_id").alias("labelled_id"), "toxic")
-    labelled = docs.join(labels, F.col("doc_id") == F.col("labelled_id")).select(F.col("doc_id").alias("id"), "text", "toxic")
-    return grade_severity(docs, train_severity(labelled))
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet")
+    return grade_severity(docs, train_severity(labelled_sample(docs, labels)))
