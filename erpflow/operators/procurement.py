@@ -45,12 +45,18 @@ def scaled_document_amounts(ekko: DataFrame, ekpo: DataFrame, factors: DataFrame
 
 
 def purchase_history(ekbe: DataFrame, factors: DataFrame) -> DataFrame:
-    """Goods and invoice receipts with scaled amounts and posting-date parts."""
+    """Goods and invoice receipts with scaled amounts and parts of the posting
+    and document dates."""
     from erpflow.operators.currency import scale_amounts
 
     df = ekbe.where(F.col("vgabe").isin(GOODS_RECEIPT, INVOICE_RECEIPT))
     df = scale_amounts(df, factors, "waers", ["dmbtr", "wrbtr"])
-    return with_date_parts(df, "budat", ("year", "month", "week"))
+    parts = ("year", "month", "week", "quarter")
+    df = with_date_parts(with_date_parts(df, "budat", parts), "bldat", parts)
+    df = df.withColumns({c: F.col(c).cast("decimal(23,6)") for c in ("dmbtr", "wrbtr")})
+    lead = [*PO_ITEM, "vgabe", "gjahr", "belnr", "buzei"]
+    lead += [c for date in ("budat", "bldat") for c in (date, *[f"{date}_{p}" for p in parts])] + ["dmbtr", "wrbtr"]
+    return df.select(*lead, *[c for c in df.columns if c not in lead])
 
 
 def purchase_history_receipts(ekbe: DataFrame, factors: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from erpflow.functions.dates import with_date_parts
 from erpflow.functions.rates import apply_rate
-from erpflow.operators import calendars, currency
+from erpflow.operators import calendars, currency, fiscal
 from erpflow.plans.common import column_bounds, params, src
 
 
@@ -97,3 +97,10 @@ def document_date_parts(spark: SparkSession, source_dir: str) -> DataFrame:
     df = with_date_parts(df, "lfdat")
     df = with_date_parts(df, "podat")
     return df.drop("lfdat", "podat")
+
+
+def fiscal_recurring_variants_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily fiscal calendar of one tenant's variants with recurring periods."""
+    p = params()
+    t009, t009b = src(spark, source_dir, "t009", "t009b")
+    return fiscal.fiscal_recurring(t009.where(F.col("mandt") == p.client), t009b, p.as_of)

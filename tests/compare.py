@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("vbak", "vbap", "vbep", "likp", "lips", "vbrk", "vbrp", "ekko", "ekpo", "eket", "ekbe", "tcurr")
+TABLES = ("vbak", "vbap", "vbep", "likp", "lips", "vbrk", "vbrp", "ekko", "ekpo", "eket", "ekbe", "tcurr", "t009", "t009b")
 
 
 def duck_rows(sql: str, sf_dir: str) -> tuple[list[str], list[tuple]]:
