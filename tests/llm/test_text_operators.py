@@ -206,3 +206,10 @@ def test_stages_take_empty_tables(spark, sf_dir, number):
     out = stage(spark, docs, sf_dir)
     assert out.count() == 0
     assert number == 4 or out.columns == docs.columns
+
+
+def test_labelled_sample_joins_known_labels_once(spark):
+    docs = spark.createDataFrame([(1, "one", "x"), (2, None, "x"), (3, "three", "x"), (None, "none", "x")], "doc_id long, text string, toxic string")
+    labels = spark.createDataFrame([(1, 0), (1, 0), (2, 1), (3, None), (None, 1), (9, 1)], "doc_id long, toxic int")
+    assert [tuple(r) for r in toxicity.labelled_sample(docs, labels).collect()] == [(1, "one", 0)]
+    assert toxicity.labelled_sample(docs, labels.where("false")).count() == 0
