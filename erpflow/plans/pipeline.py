@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from erpflow.operators import currency, fiscal, marts, master_data, procurement, quality, sales, vendors
 from erpflow.params import DEFAULT_PARAMS, RunParams
@@ -88,7 +89,12 @@ def build_master_data(wh: Warehouse, t: Mapping[str, DataFrame], vendor_addresse
 
 
 def build_fiscal(wh: Warehouse, t: Mapping[str, DataFrame], params: RunParams) -> DataFrame:
-    dim = fiscal.fiscal_calendar(t["t009"], t["t009b"], params.as_of)
+    """The fiscal date dimension; with ``ekko`` it also covers every year of a purchase order."""
+    years = ()
+    if "ekko" in t:
+        rows = t["ekko"].select(F.year("bedat").alias("year")).where("year between 1 and 9999").distinct().collect()
+        years = tuple(sorted(r.year for r in rows))
+    dim = fiscal.fiscal_calendar(t["t009"], t["t009b"], params.as_of, extra_years=years)
     return wh.store(dim, "silver", "fiscal_date_dimension")
 
 
