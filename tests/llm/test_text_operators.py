@@ -197,6 +197,19 @@ def test_text_scores(spark):
     assert (rows[0].n_tokens, rows[0].n_known, rows[0].train_tokens) == (3, 2, len(tokens))
     assert math.isclose(rows[0].base_score, base(["the", "unseen", None])) and math.isclose(rows[1].base_score, base([None]))
     assert rows[0].score < rows[1].score < 0
+    wordless = lm_scoring.score_texts(documents(spark, ["the unseen", None]), documents(spark, [None, " "]), subwords).collect()
+    assert all(r.n_known == 1 and math.isfinite(r.score) for r in wordless)
+
+
+def test_unseen_texts_are_likelier_than_under_single_words(spark):
+    subwords = lm_scoring.load_subwords(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    words, rng = ENGLISH.split(), np.random.default_rng(3)
+    # Made-up texts in which every word is followed by one of two others.
+    def walk(n, at=0):
+        return " ".join(words[at := (2 * at + int(rng.integers(1, 3))) % len(words)] for _ in range(n))
+
+    scored = lm_scoring.score_texts(documents(spark, [walk(60) + " unseen" for _ in range(20)]), documents(spark, [walk(60) for _ in range(100)]), subwords)
+    assert scored.where("score <= base_score").count() == 0
 
 
 @pytest.mark.parametrize("number", range(5))
