@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from erpflow.operators import document_flow
 from erpflow.plans.common import src
 from erpflow.sources.raw import read_source
-from erpflow.sources.store import read_model, work_dir, write_model
+from erpflow.sources.store import job_dir, write_model
 from erpflow.streaming.incremental import current_order_items
 
 
@@ -16,9 +16,8 @@ def dangling_references_report(spark: SparkSession, source_dir: str) -> DataFram
     as silver table ``dangling_references``, by kind of reference."""
     names = {t for ref in document_flow.REFERENCES for t in (ref.source, ref.target)}
     tables = {name: read_source(spark, source_dir, name) for name in sorted(names)}
-    warehouse = work_dir(spark, "dangling_references_report")
-    write_model(document_flow.dangling_rows(tables), warehouse, "silver", "dangling_references", partition_by=("reference",))
-    stored = read_model(spark, warehouse, "silver", "dangling_references")
+    warehouse = job_dir(spark, "dangling_references_report", source_dir)
+    stored = write_model(document_flow.dangling_rows(tables), warehouse, "silver", "dangling_references", partition_by=("reference",))
     return document_flow.dangling_references_report(tables, stored)
 
 

@@ -4,7 +4,7 @@ dependency order.
 Each stored model is read back by its consumers, so a later stage starts
 from files rather than from the whole lineage: a lost executor only
 recomputes the current stage, and a rerun after a stop rebuilds the same
-tables (every write replaces its table in full).
+tables (every write replaces its table in full, as a new version).
 
 ``tables`` maps raw table names to DataFrames: the sales and purchasing
 extracts (vbak, vbap, vbep, likp, lips, vbrk, vbrp, ekko, ekpo, eket,
@@ -43,9 +43,8 @@ class Warehouse:
         self.built: list[tuple[str, str]] = []
 
     def store(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        write_model(df, self.root, layer, name)
         self.built.append((layer, name))
-        return read_model(self.spark, self.root, layer, name)
+        return write_model(df, self.root, layer, name)
 
     def read(self, layer: str, name: str) -> DataFrame:
         return read_model(self.spark, self.root, layer, name)

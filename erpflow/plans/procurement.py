@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from erpflow.operators import procurement, vendors
 from erpflow.operators.currency import rate_intervals
 from erpflow.plans.common import params, src
-from erpflow.sources.store import read_model, work_dir, write_model
+from erpflow.sources.store import job_dir, write_model
 
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -29,9 +29,8 @@ def po_schedule_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the schedule lines with due- and order-date parts as a gold
     table (replaced in full) and return the stored table."""
     (eket,) = src(spark, source_dir, "eket")
-    warehouse = work_dir(spark, "po_schedule_mart")
-    write_model(procurement.po_schedule(eket), warehouse, "gold", "po_schedule_mart")
-    return read_model(spark, warehouse, "gold", "po_schedule_mart")
+    warehouse = job_dir(spark, "po_schedule_mart", source_dir)
+    return write_model(procurement.po_schedule(eket), warehouse, "gold", "po_schedule_mart")
 
 
 def po_schedule_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,12 +8,13 @@ from erpflow.sources.raw import (
     read_source,
     source_validation_report,
 )
-from erpflow.sources.store import read_model, work_dir, write_model
+from erpflow.sources.store import job_dir, read_model, work_dir, write_model
 
 __all__ = [
     "RAW_KEYS",
     "RAW_SCHEMAS",
     "SourceSchemaError",
+    "job_dir",
     "load_sources",
     "read_model",
     "read_source",

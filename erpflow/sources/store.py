@@ -1,15 +1,64 @@
-"""Storing and reading models (silver and gold tables).
+"""Storing and reading models (silver and gold tables) and job state.
 
-A model is stored as one Parquet dataset per layer and name under a
-warehouse root.  Writing replaces the dataset in full, so a rerun after a
-failed or stopped run rebuilds the same table.
+A stored table is a folder of complete snapshots ``v=000001``, ``v=000002``...;
+a snapshot counts once its ``_SUCCESS`` marker exists, so a reader never
+sees a half-written version and a writer that stops mid-way leaves the
+previous version current.  Replacing a table adds a version: results that
+were returned earlier stay readable.  Old versions are never removed here.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    fs, root, jvm = _fs(spark, table_dir)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def version_path(table_dir: str, version: int) -> str:
+    return f"{table_dir}/v={version:06d}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    versions = committed_versions(spark, table_dir)
+    return spark.read.parquet(version_path(table_dir, versions[-1])) if versions else None
+
+
+def write_next(spark: SparkSession, table_dir: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as the next version and return it as stored."""
+    versions = committed_versions(spark, table_dir)
+    nxt = version_path(table_dir, (versions[-1] if versions else 0) + 1)
+    df.write.mode("overwrite").parquet(nxt, partitionBy=list(partition_by))
+    return spark.read.parquet(nxt)
 
 
 def model_path(warehouse: str, layer: str, name: str) -> str:
@@ -23,19 +72,18 @@ def write_model(
     name: str,
     *,
     partition_by: tuple[str, ...] = (),
-) -> str:
-    """Fully replace model ``layer/name`` with ``df``; returns its path."""
-    path = model_path(warehouse, layer, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+) -> DataFrame:
+    """Replace model ``layer/name`` in full with ``df``; returns it as stored."""
+    return write_next(df.sparkSession, model_path(warehouse, layer, name), df, partition_by)
 
 
 def read_model(spark: SparkSession, warehouse: str, layer: str, name: str) -> DataFrame:
-    """Scan a stored model."""
-    return spark.read.parquet(model_path(warehouse, layer, name))
+    """Scan the current version of a stored model."""
+    path = model_path(warehouse, layer, name)
+    current = read_current(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"no stored model at {path}")
+    return current
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -55,3 +103,22 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def contents_key(spark: SparkSession, path: str) -> str:
+    """A short key of the names, sizes and times of all files at ``path``,
+    which changes when one is added or replaced."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return "-".join(str(v) for v in files.agg(F.count("*"), F.sum(one)).first())
+
+
+def job_dir(spark: SparkSession, name: str, source_dir: str, *contents: str) -> str:
+    """The lasting folder of job ``name`` over ``source_dir``.
+
+    Every run of the job on that source finds what the last one stored.
+    ``contents`` are keys of input that the stored state holds for; with
+    others the job starts anew.
+    """
+    source = hashlib.sha256("\n".join([source_dir.rstrip("/"), *contents]).encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/jobs/{name}-{source}"

@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpflow.operators.fulfilment import ITEM_KEY, order_item_fulfilment_labels
-from erpflow.streaming.versions import newest_per_key, path_exists, read_current, write_next
+from erpflow.sources.store import path_exists, read_current, write_next
+from erpflow.streaming.versions import newest_per_key
 
 TABLES = ("vbak", "vbap", "likp", "lips", "vbrp")
 LABEL_COLUMNS = [

@@ -1,4 +1,10 @@
-"""Jobs that maintain stored tables from arriving extracts."""
+"""Jobs that maintain stored tables from arriving extracts.
+
+Every job keeps its state below the shared folder, by job and source, and a
+later run goes on from there.  An extract that is a folder grows by new files,
+and only those are read; one that is a single file is replaced as a whole, and
+its job then starts anew.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpflow.sources.raw import read_source
-from erpflow.sources.store import work_dir
+from erpflow.sources.store import contents_key, is_directory, job_dir
 from erpflow.streaming import totals
 from erpflow.streaming.incremental import FulfilmentRefresh
-from erpflow.streaming.versions import is_directory, upsert_newest
+from erpflow.streaming.versions import upsert_newest
 
 # Arrival cut-off used to replay the extracts as two consecutive runs.
 REPLAY_CUTOFF = dt.date(2024, 1, 1)
@@ -27,10 +33,15 @@ def _extract_stream(spark: SparkSession, source_dir: str, table: str) -> DataFra
     return totals.read_extract_stream(spark, source_dir, table, f"{table}.parquet")
 
 
+def _state_dir(spark: SparkSession, name: str, source_dir: str, table: str) -> str:
+    path = f"{source_dir}/{table}.parquet"
+    return job_dir(spark, name, source_dir, *([] if is_directory(spark, path) else [contents_key(spark, path)]))
+
+
 def delivery_stream_item_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered quantity per referenced order item from delivery items read
     as a stream."""
-    run = work_dir(spark, "delivery_stream_item_totals")
+    run = _state_dir(spark, "delivery_stream_item_totals", source_dir, "lips")
     stream = _extract_stream(spark, source_dir, "lips")
     totals.run_partial_totals(stream, totals.delivery_partials, f"{run}/partials", f"{run}/checkpoint")
     return totals.delivery_item_totals(totals.read_partials(spark, f"{run}/partials", totals.DELIVERY_PARTIALS))
@@ -39,7 +50,7 @@ def delivery_stream_item_totals(spark: SparkSession, source_dir: str) -> DataFra
 def goods_receipt_stream_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily receipts, rejections and reversals from purchase history read
     as a stream."""
-    run = work_dir(spark, "goods_receipt_stream_daily")
+    run = _state_dir(spark, "goods_receipt_stream_daily", source_dir, "ekbe")
     stream = _extract_stream(spark, source_dir, "ekbe")
     totals.run_partial_totals(stream, totals.receipt_partials, f"{run}/partials", f"{run}/checkpoint")
     return totals.daily_receipt_totals(totals.read_partials(spark, f"{run}/partials", totals.RECEIPT_PARTIALS))
@@ -49,7 +60,7 @@ def order_items_current_version(spark: SparkSession, source_dir: str) -> DataFra
     """Current version of every order item, upserted into a stored table."""
     vbap = read_source(spark, source_dir, "vbap")
     table = upsert_newest(
-        spark, work_dir(spark, "order_items_current_version"), vbap, ["mandt", "vbeln", "posnr"],
+        spark, _state_dir(spark, "order_items_current_version", source_dir, "vbap"), vbap, ["mandt", "vbeln", "posnr"],
         ["recordstamp", "kwmeng", "netwr"],
     )
     return table.select("mandt", "vbeln", "posnr", "recordstamp", "matnr", "kwmeng", "netwr", "abgru")
@@ -62,13 +73,17 @@ def _arrived(df: DataFrame, stamp: F.Column, before: bool) -> DataFrame:
 
 def incremental_fulfilment_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored fulfilment labels kept current by two incremental runs: the
-    rows that arrived before the cut-off, then the rest."""
+    rows that arrived before the cut-off, then the rest.
+
+    The two runs belong to the extracts as they are: repeated, they are
+    skipped; with files added or replaced, both start anew."""
     vbak, vbap, likp, lips, vbrk, vbrp = (
         read_source(spark, source_dir, t) for t in ("vbak", "vbap", "likp", "lips", "vbrk", "vbrp")
     )
     invoice_date = vbrk.select("mandt", "vbeln", F.col("erdat").alias("__invoice_created"))
     vbrp_dated = vbrp.join(invoice_date, ["mandt", "vbeln"], "left")
-    refresh = FulfilmentRefresh(spark, work_dir(spark, "incremental_fulfilment_refresh"))
+    contents = [contents_key(spark, f"{source_dir}/{t}.parquet") for t in ("vbak", "vbap", "likp", "lips", "vbrk", "vbrp")]
+    refresh = FulfilmentRefresh(spark, job_dir(spark, "incremental_fulfilment_refresh", source_dir, *contents))
     result = None
     for run_id, before in (("before-cutoff", True), ("after-cutoff", False)):
         new = {

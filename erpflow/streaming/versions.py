@@ -1,10 +1,4 @@
-"""Versioned stored tables with keyed upserts.
-
-A table is a folder of complete snapshots ``v=000001``, ``v=000002``...;
-a snapshot counts once its ``_SUCCESS`` marker exists, so a reader never
-sees a half-written version and a writer that stops mid-way leaves the
-previous version current.
-"""
+"""Keyed upserts into versioned stored tables."""
 
 from __future__ import annotations
 
@@ -13,50 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    fs, root, jvm = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir}/v={version:06d}"
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
-    return fs.exists(p)
-
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    versions = committed_versions(spark, table_dir)
-    return spark.read.parquet(version_path(table_dir, versions[-1])) if versions else None
-
-
-def write_next(spark: SparkSession, table_dir: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as the next version and return it as stored."""
-    versions = committed_versions(spark, table_dir)
-    nxt = version_path(table_dir, (versions[-1] if versions else 0) + 1)
-    df.write.mode("overwrite").parquet(nxt)
-    return spark.read.parquet(nxt)
+from erpflow.sources.store import read_current, write_next
 
 
 def newest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
