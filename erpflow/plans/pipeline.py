@@ -20,7 +20,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpflow.operators import currency, fiscal, marts, master_data, procurement, quality, sales, vendors
+from erpflow.operators import currency, fiscal, marts, master_data, procurement, quality, sales, sales_values, vendors
 from erpflow.params import DEFAULT_PARAMS, RunParams
 from erpflow.sources.store import read_model, write_model
 
@@ -144,6 +144,18 @@ def build_sales_marts(wh: Warehouse, t: Mapping[str, DataFrame], md: Mapping[str
     return out
 
 
+def build_sales_values(wh: Warehouse, t: Mapping[str, DataFrame], factors: DataFrame, customers: DataFrame) -> DataFrame:
+    """Partners, prices and billed values beside the sales marts, by order
+    item, delivery item and invoice item."""
+    pricing = wh.store(sales.pricing_conditions(t["konv"]), "silver", "pricing_conditions")
+    orders = sales_values.valued_order_items(
+        t["vbak"], t["vbap"], sales.item_partners(t["vbpa"], t["kna1"]), sales.header_partners(t["vbpa"], t["kna1"]),
+        pricing, customers,
+    )
+    invoices = sales_values.valued_invoice_items(t["vbrk"], t["vbrp"], pricing, factors)
+    return wh.store(sales_values.partners_and_values(orders, t["likp"], t["lips"], invoices), "gold", "sales_partners_and_values")
+
+
 def build_procurement(wh: Warehouse, t: Mapping[str, DataFrame], factors: DataFrame,
                       params: RunParams) -> dict[str, DataFrame]:
     docs = wh.store(procurement.purchase_documents(t["ekko"], t["ekpo"], factors), "silver", "purchase_documents")
@@ -158,14 +170,14 @@ def build_procurement(wh: Warehouse, t: Mapping[str, DataFrame], factors: DataFr
 
 
 def build_vendor_mart(wh: Warehouse, t: Mapping[str, DataFrame], md: Mapping[str, DataFrame],
-                      lines: DataFrame, intervals: DataFrame, fiscal_days: DataFrame,
+                      lines: DataFrame, cur: Mapping[str, DataFrame], fiscal_days: DataFrame,
                       params: RunParams) -> DataFrame:
     rollup = vendors.po_item_rollup(lines, t["ekbe"], corrected=params.corrected)
     invoices = vendors.invoice_receipt_totals(t["ekbe"])
     mart = vendors.vendor_performance(
-        rollup, invoices, t["ekko"], t["ekpo"], intervals, md["vendors"], md["companies"],
+        rollup, invoices, t["ekko"], t["ekpo"], cur["rate_intervals"], md["vendors"], md["companies"],
         md["purchasing_organizations"], md["purchasing_groups"], md["languages"], md["materials"],
-        md["material_types"], fiscal_days, params,
+        md["material_types"], fiscal_days, cur["currency_factors"], params,
     )
     return wh.store(mart, "gold", "vendor_performance_mart")
 
@@ -180,6 +192,7 @@ def refresh_models(spark: SparkSession, tables: Mapping[str, DataFrame], warehou
     fiscal_days = build_fiscal(wh, tables, params)
     sales_silver = build_sales_silver(wh, tables, cur["currency_factors"], params.corrected)
     build_sales_marts(wh, tables, md, sales_silver["one_touch_orders"], params)
+    build_sales_values(wh, tables, cur["currency_factors"], md["customers"])
     proc = build_procurement(wh, tables, cur["currency_factors"], params)
-    build_vendor_mart(wh, tables, md, proc["po_schedule_lines"], cur["rate_intervals"], fiscal_days, params)
+    build_vendor_mart(wh, tables, md, proc["po_schedule_lines"], cur, fiscal_days, params)
     return wh.summary()
