@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from erpflow.operators import currency, fiscal, marts, master_data, procurement, quality, sales, sales_values, vendors
 from erpflow.params import DEFAULT_PARAMS, RunParams
+from erpflow.sources.raw import conform_all
 from erpflow.sources.store import read_model, write_model
 
 SALES_DIMENSIONS = (
@@ -104,6 +105,9 @@ def build_sales_silver(wh: Warehouse, t: Mapping[str, DataFrame], factors: DataF
     ip = wh.store(sales.item_partners(t["vbpa"], t["kna1"]), "silver", "item_partners")
     hp = wh.store(sales.header_partners(t["vbpa"], t["kna1"]), "silver", "header_partners")
     out = {
+        "pricing_conditions": pricing,
+        "item_partners": ip,
+        "header_partners": hp,
         "sales_orders": wh.store(
             sales.sales_orders(t["vbak"], t["vbap"], confirmed, ip, hp, pricing, factors), "silver", "sales_orders"
         ),
@@ -144,15 +148,15 @@ def build_sales_marts(wh: Warehouse, t: Mapping[str, DataFrame], md: Mapping[str
     return out
 
 
-def build_sales_values(wh: Warehouse, t: Mapping[str, DataFrame], factors: DataFrame, customers: DataFrame) -> DataFrame:
+def build_sales_values(wh: Warehouse, t: Mapping[str, DataFrame], silver: Mapping[str, DataFrame], factors: DataFrame,
+                       customers: DataFrame) -> DataFrame:
     """Partners, prices and billed values beside the sales marts, by order
-    item, delivery item and invoice item."""
-    pricing = wh.store(sales.pricing_conditions(t["konv"]), "silver", "pricing_conditions")
+    item, delivery item and invoice item.  ``silver`` holds the tables
+    item_partners, header_partners and pricing_conditions."""
     orders = sales_values.valued_order_items(
-        t["vbak"], t["vbap"], sales.item_partners(t["vbpa"], t["kna1"]), sales.header_partners(t["vbpa"], t["kna1"]),
-        pricing, customers,
+        t["vbak"], t["vbap"], silver["item_partners"], silver["header_partners"], silver["pricing_conditions"], customers
     )
-    invoices = sales_values.valued_invoice_items(t["vbrk"], t["vbrp"], pricing, factors)
+    invoices = sales_values.valued_invoice_items(t["vbrk"], t["vbrp"], silver["pricing_conditions"], factors)
     return wh.store(sales_values.partners_and_values(orders, t["likp"], t["lips"], invoices), "gold", "sales_partners_and_values")
 
 
@@ -185,14 +189,19 @@ def build_vendor_mart(wh: Warehouse, t: Mapping[str, DataFrame], md: Mapping[str
 def refresh_models(spark: SparkSession, tables: Mapping[str, DataFrame], warehouse: str,
                    params: RunParams = DEFAULT_PARAMS, vendor_addresses: DataFrame | None = None) -> DataFrame:
     """Rebuild every stored table in dependency order; returns one row per
-    stored model with its row count."""
+    stored model with its row count.
+
+    A table without a column that the models need, or with one of another
+    type, raises ``SourceSchemaError`` before anything is written.
+    """
+    tables = conform_all(tables)
     wh = Warehouse(spark, warehouse)
     cur = build_currency(wh, tables)
     md = build_master_data(wh, tables, vendor_addresses)
     fiscal_days = build_fiscal(wh, tables, params)
     sales_silver = build_sales_silver(wh, tables, cur["currency_factors"], params.corrected)
     build_sales_marts(wh, tables, md, sales_silver["one_touch_orders"], params)
-    build_sales_values(wh, tables, cur["currency_factors"], md["customers"])
+    build_sales_values(wh, tables, sales_silver, cur["currency_factors"], md["customers"])
     proc = build_procurement(wh, tables, cur["currency_factors"], params)
     build_vendor_mart(wh, tables, md, proc["po_schedule_lines"], cur, fiscal_days, params)
     return wh.summary()

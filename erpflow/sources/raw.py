@@ -71,6 +71,36 @@ RAW_SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
     "tcurr": _cols("mandt kurst fcurr tcurr gdatu ukurs", ukurs=_R),
 }
 
+# Columns that the models read from each master and code table.
+MASTER_SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
+    "kna1": _cols("mandt kunnr name1 land1 ort01 pstlz regio adrnr"),
+    "adrc": _cols("client addrnumber date_from nation date_to post_code1 region", date_from=_D, date_to=_D),
+    "lfa1": _cols("mandt lifnr name1 land1 adrnr"),
+    "mara": _cols("mandt matnr spart mtart"),
+    "makt": _cols("mandt matnr spras maktx"),
+    "t134": _cols("mandt mtart mtref mbref"),
+    "t134t": _cols("mandt mtart spras mtbez"),
+    "t005": _cols("mandt land1 intca"),
+    "t005t": _cols("mandt land1 spras landx"),
+    "t001": _cols("mandt bukrs butxt land1 waers periv"),
+    "t002": _cols("spras laspez lahq laiso"),
+    "tvko": _cols("mandt vkorg waers bukrs"),
+    "tvkot": _cols("mandt vkorg spras vtext"),
+    "tvtw": _cols("mandt vtweg"),
+    "tvtwt": _cols("mandt vtweg spras vtext"),
+    "tspa": _cols("mandt spart"),
+    "tspat": _cols("mandt spart spras vtext"),
+    "tvlst": _cols("mandt lifsp spras vtext"),
+    "tvfst": _cols("mandt faksp spras vtext"),
+    "t024": _cols("mandt ekgrp eknam"),
+    "t024e": _cols("mandt ekorg ekotx bukrs"),
+    "tcurx": _cols("currkey currdec", currdec="int"),
+    "t009": _cols("mandt periv xkale xjabh"),
+    "t009b": _cols("mandt periv bdatj bumon butag poper reljr"),
+    "konv": _cols("mandt knumv kposn kschl krech koaid kinak kfkiv kwert", kwert=_M),
+    "vbpa": _cols("mandt vbeln posnr parvw kunnr"),
+}
+
 # Document key of every raw table, tenant first.
 RAW_KEYS: dict[str, tuple[str, ...]] = {
     "vbak": ("mandt", "vbeln"),
@@ -122,6 +152,21 @@ def conform(df: DataFrame, table: str, schema: Mapping[str, tuple[tuple[str, str
     return df.withColumns(casts)
 
 
+def conform_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Every known table of ``tables`` as by ``conform``; the error names the
+    problems of all tables.  Other tables pass through."""
+    schemas = {**RAW_SCHEMAS, **MASTER_SCHEMAS}
+    out, problems = dict(tables), []
+    for name in tables.keys() & schemas.keys():
+        try:
+            out[name] = conform(tables[name], name, schemas)
+        except SourceSchemaError as err:
+            problems.append(str(err))
+    if problems:
+        raise SourceSchemaError("; ".join(sorted(problems)))
+    return out
+
+
 def read_source(spark: SparkSession, source_dir: str, table: str, *, validate: bool = True) -> DataFrame:
     """Scan one raw table ``{source_dir}/{table}.parquet``.
 
@@ -178,10 +223,14 @@ def source_validation_report(
     its present required columns; the per-table results are unioned.
     """
     names = list(tables) if tables is not None else list(schema)
-    parts = [
-        _table_report(spark.read.parquet(f"{source_dir}/{name}.parquet"), name, schema[name])
-        for name in names
-    ]
+    return validation_report({name: spark.read.parquet(f"{source_dir}/{name}.parquet") for name in names}, schema)
+
+
+def validation_report(
+    tables: Mapping[str, DataFrame], schema: Mapping[str, tuple[tuple[str, str], ...]] = MASTER_SCHEMAS
+) -> DataFrame:
+    """The required-column report over tables that are read already."""
+    parts = [_table_report(df, name, schema[name]) for name, df in tables.items()]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
