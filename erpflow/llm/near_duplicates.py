@@ -10,9 +10,14 @@ shingles reaches a threshold; groups are the connected components.
 2. In every bucket of documents with an equal band, each one is paired with
    one pivot: the member that shares most of its bands with many others.  In a
    large group of edited copies that is the text closest to the original, so
-   pairs grow with the number of documents, not with its square.
+   one round links most of the group.
 3. A pair is dropped if the similarity estimated from the registers is far
    below the threshold; all others are decided on their full shingle sets.
+4. A pivot has then met its whole bucket and leaves it.  Buckets that still
+   hold several groups get new pivots from outside their largest group, more
+   of them in every round, until each one holds a single group or none of its
+   pairs is left.  Members of the same group are never paired, so the result is
+   that of all pairs in all buckets.
 
 A pair at the threshold shares no band with a probability of 4 in 100,000.
 """
@@ -34,6 +39,8 @@ BANDS = 32
 BAND_ROWS = 8
 #: Standard deviations by which an estimate may stay below the threshold.
 ESTIMATE_MARGIN = 4.5
+#: Pivots of a bucket in the second round, and the factor by which they grow from then on.
+MORE_PIVOTS = 16
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -79,40 +86,73 @@ def _sketch_batches(words: int, bands: int, rows: int):
     return run
 
 
-def _similar_pairs(words: int, percent: int):
+def _likely_pairs(percent: int):
+    """Pairs whose registers don't rule out that they reach the threshold."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last: tuple[int | None, np.ndarray] = (None, np.zeros(0, np.uint64))
         for batch in batches:
             size_a, size_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
-            regs = [np.stack([np.frombuffer(r.as_py(), np.uint16) for r in batch.column(c)]) if len(batch) else np.zeros((0, 1)) for c in ("regs_a", "regs_b")]
+            regs = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, sketches.BUCKETS) for c in ("regs_a", "regs_b")]
             spread = ESTIMATE_MARGIN * np.sqrt(percent / 100 * (1 - percent / 100) / np.minimum(sketches.BUCKETS, np.minimum(size_a, size_b)))
-            likely = np.flatnonzero(sketches.jaccard_estimate(*regs, size_a, size_b) >= percent / 100 - spread)
+            likely = pa.array(sketches.jaccard_estimate(*regs, size_a, size_b) >= percent / 100 - spread)
+            yield pa.RecordBatch.from_arrays([batch.column(c).filter(likely) for c in ("a", "b")], ["a", "b"])
+
+    return run
+
+
+def _similar_pairs(words: int, percent: int):
+    """Pairs whose full shingle sets reach the threshold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last: tuple[int | None, np.ndarray] = (None, np.zeros(0, np.uint64))
+        for batch in batches:
             linked = []
-            for i, member in zip(likely, shingle_sets(batch.column("text_a").take(pa.array(likely)), words)):
+            for i, member in enumerate(shingle_sets(batch.column("text_a"), words)):
                 pivot = batch.column("b")[i].as_py()
                 if last[0] != pivot:
                     last = (pivot, next(shingle_sets(batch.column("text_b").slice(i, 1), words)))
                 common = len(np.intersect1d(member, last[1], assume_unique=True))
                 linked.append(100 * common >= percent * (len(member) + len(last[1]) - common))
-            chosen = pa.array(likely[np.array(linked, dtype=bool)])
-            yield pa.RecordBatch.from_arrays([batch.column("a").take(chosen), batch.column("b").take(chosen)], ["a", "b"])
+            chosen = pa.array(linked, pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column(c).filter(chosen) for c in ("a", "b")], ["a", "b"])
 
     return run
 
 
-def candidate_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a``: member, ``b``: pivot) of documents in a common bucket."""
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """(``band``, ``id``, ``n_shingles``, ``component``, ``pivot``): members of all
+    buckets with several documents, each a group of its own, and one pivot each."""
     keys = members.select("id", "n_shingles", F.explode("bands").alias("band"))
     crowded = keys.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(keys.join(crowded, "band"), "shared-bands")
     central = shared.groupBy("id").agg(F.sum(F.round(F.log2("size") * 1000).cast("long")).alias("central"))
     ranked = stored(shared.join(central, "id"), "ranked-bands")
-    pivot = ranked.groupBy("band").agg(F.max(F.struct("central", (-F.col("id")).alias("minus_id"), "n_shingles")).alias("pivot"))
-    pairs = ranked.join(stored(pivot, "pivots"), "band").select(
-        F.col("id").alias("a"), (-F.col("pivot.minus_id")).alias("b"), F.col("n_shingles").alias("n_a"), F.col("pivot.n_shingles").alias("n_b")
-    )
-    fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    return pairs.where(fits & (F.col("a") != F.col("b"))).select("a", "b").distinct()
+    first = ranked.groupBy("band").agg((-F.max(F.struct("central", (-F.col("id")).alias("minus_id")))["minus_id"]).alias("first"))
+    return ranked.join(stored(first, "pivots"), "band").select("band", "id", "n_shingles", F.col("id").alias("component"), (F.col("id") == F.col("first")).alias("pivot"))
+
+
+def open_buckets(buckets: DataFrame, groups: DataFrame, pivots: int) -> DataFrame:
+    """What is left of ``buckets`` without their pivots, where it is of several groups.
+
+    About ``pivots`` members outside a bucket's largest group are its new
+    pivots, or all of them if there are no more than that.
+    """
+    rest = buckets.where(~F.col("pivot")).drop("component").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    rest = stored(rest.select("band", "id", "n_shingles", F.coalesce("component", "id").alias("component")), "rest")
+    sizes = rest.groupBy("band", "component").agg(F.count("*").alias("size"))
+    mixed = sizes.groupBy("band").agg(F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("size")).where("largest.size < size")
+    mixed = mixed.select("band", F.col("largest.component").alias("largest"), (F.col("size") - F.col("largest.size")).alias("others"))
+    chosen = (F.col("component") != F.col("largest")) & (F.pmod(F.xxhash64("id", "band"), F.col("others")) < pivots)
+    return rest.join(mixed, "band").select("band", "id", "n_shingles", "component", chosen.alias("pivot"))
+
+
+def candidate_pairs(buckets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``: member, ``b``: pivot) of different groups in a common bucket."""
+    pivots = buckets.where("pivot").select("band", F.col("id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("group_b"))
+    fits = F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * percent
+    once = ~F.col("pivot") | (F.col("id") > F.col("b"))
+    pairs = buckets.join(stored(pivots, "pivots"), "band").where(fits & once & (F.col("component") != F.col("group_b")))
+    return pairs.select(F.col("id").alias("a"), "b").distinct()
 
 
 def near_duplicate_groups(
@@ -136,16 +176,18 @@ def near_duplicate_groups(
     classes = stored(filled.groupBy("sig_a", "sig_b").agg(F.min("id").alias("first")), "classes")
     members = filled.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
 
-    pairs = stored(candidate_pairs(members, percent), "pairs")
-    a = members.select(F.col("id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("registers").alias("regs_a"))
-    b = members.select(F.col("id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("registers").alias("regs_b"))
-    full = (
-        pairs.join(a, "a").join(b, "b")
-        .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    )
-    links = full.mapInArrow(_similar_pairs(words, percent), "a long, b long")
-    groups = stored(connected_components(links), "groups")
+    sketched = members.select("id", "n_shingles", "registers")
+    a, b = (sketched.toDF(x, f"n_{x}", f"regs_{x}") for x in "ab")
+    text_a, text_b = (texts.toDF(x, f"text_{x}") for x in "ab")
+    groups = None
+    buckets, pivots = stored(shared_buckets(members), "buckets"), MORE_PIVOTS
+    while groups is None or not buckets.isEmpty():
+        pairs = stored(candidate_pairs(buckets, percent), "pairs")
+        likely = stored(pairs.join(a, "a").join(b, "b").mapInArrow(_likely_pairs(percent), "a long, b long"), "likely-pairs")
+        links = likely.join(text_a, "a").join(text_b, "b").mapInArrow(_similar_pairs(words, percent), "a long, b long")
+        groups = stored(connected_components(links if groups is None else links.union(groups)), "groups")
+        buckets = stored(open_buckets(buckets, groups, pivots), "buckets")
+        pivots *= MORE_PIVOTS
 
     result = (
         sets.select("id", "n_shingles", "sig_a", "sig_b")

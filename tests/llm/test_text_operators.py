@@ -57,6 +57,21 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
+def test_chains_of_edited_copies_stay_together(spark):
+    rng = np.random.default_rng(5)
+    text = " ".join(f"w{x}" for x in rng.integers(0, 5000, 400))
+    # Made-up copies, many of them linked only through others.
+    texts = [edited(text, *rng.integers(0, 400, 5)) for _ in range(250)]
+    sets = [{tuple(w[i : i + 5]) for i in range(396)} for w in (t.split() for t in texts)]
+    group = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    rows = near_duplicates.near_duplicate_groups(documents(spark, texts), percent=85).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(group))
+
+
 def test_boilerplate_lines_go_and_pages_stay(spark):
     texts = [f"menu\nown line {i}\n\n menu " for i in range(20)] + ["copied page\nwith two lines"] * 20 + [None, ""]
     out = {r.doc_id: r for r in line_frequency.drop_boilerplate_lines(documents(spark, texts)).collect()}
