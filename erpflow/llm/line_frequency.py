@@ -5,6 +5,9 @@ pages with that line over the number of its pages.  Pages with the same text
 count once, so that a page which was copied many times doesn't turn its own
 content into boilerplate.  Lines above a share are taken out of all pages of
 that site.
+
+Short lines can recur by chance, long ones hardly: the share falls with the
+square of a line's length, down to a hundredth of that of short lines.
 """
 
 from __future__ import annotations
@@ -14,29 +17,37 @@ from pyspark.sql import functions as F
 
 from erpflow.llm.tables import stored
 
-#: Share of a site's pages from which a line is boilerplate, and the pages it must be on at least.
+#: Share of a site's pages from which a short line is boilerplate, and the pages it must be on at least.
 BOILERPLATE_RATIO = 0.1
 MIN_PAGES = 5
+#: Characters up to which a line is short, and the smallest part of the ratio that holds for long ones.
+SHORT_LINE = 60
+LONG_LINE_PART = 0.01
 
 
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _needed_share(characters: Column, ratio: float) -> Column:
+    part = F.pow(F.lit(float(SHORT_LINE)) / F.greatest(characters, F.lit(SHORT_LINE)), 2)
+    return ratio * F.greatest(part, F.lit(LONG_LINE_PART))
+
+
 def boilerplate_lines(
     docs: DataFrame, *, site_col: str = "source", text_col: str = "text", ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
     """(``site``, ``line_keys``): hashes of each site's boilerplate lines.
 
-    A site has fewer than (mean lines of a page) / ``ratio`` of them, whatever
+    A site's number of them is limited by the mean length of its pages, whatever
     its size, so the array stays short.
     """
     pages = docs.select(F.col(site_col).alias("site"), F.col(text_col).alias("text")).where("site is not null and text is not null")
-    lines = F.array_distinct(F.transform(F.split("text", "\n"), _line_key))
-    keyed = pages.select("site", F.xxhash64("text").alias("page"), F.explode(lines).alias("line")).where(F.col("line") != _line_key(F.lit("")))
-    on_pages = keyed.distinct().groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+    lines = F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.struct(_line_key(line).alias("line"), F.length(F.trim(line)).alias("characters"))))
+    keyed = pages.select("site", F.xxhash64("text").alias("page"), F.inline(lines)).where("characters > 0")
+    on_pages = keyed.distinct().groupBy("site", "line").agg(F.count("*").alias("n"), F.max("characters").alias("characters")).where(F.col("n") >= min_pages)
     totals = pages.select("site", F.xxhash64("text").alias("page")).distinct().groupBy("site").agg(F.count("*").alias("pages"))
-    frequent = stored(on_pages, "line-counts").join(stored(totals, "site-pages"), "site").where(F.col("n") > ratio * F.col("pages"))
+    frequent = stored(on_pages, "line-counts").join(stored(totals, "site-pages"), "site").where(F.col("n") > _needed_share(F.col("characters"), ratio) * F.col("pages"))
     return frequent.groupBy("site").agg(F.collect_list("line").alias("line_keys"))
 
 

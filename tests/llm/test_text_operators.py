@@ -79,6 +79,13 @@ def test_boilerplate_lines_go_and_pages_stay(spark):
     assert out[25].text == texts[25] and out[40].text is None and out[41].text == ""
 
 
+def test_long_lines_are_boilerplate_at_a_lower_share(spark):
+    passage = " ".join([ENGLISH] * 3)
+    texts = [f"own line {i}" + (f"\n{passage}\nshort line" if i < 12 else "") for i in range(400)]
+    out = {r.doc_id: r.text for r in line_frequency.drop_boilerplate_lines(documents(spark, texts)).collect()}
+    assert out == {i: t.replace(f"{passage}\n", "") for i, t in enumerate(texts)}
+
+
 def test_languages_are_told_apart(spark):
     rng = np.random.default_rng(1)
     texts = [" ".join(rng.permutation(t.split())) for t in (ENGLISH, GERMAN) for _ in range(30)]
