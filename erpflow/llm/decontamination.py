@@ -1,7 +1,8 @@
 """Benchmark passages in documents, also when they were paraphrased.
 
-1. The telling words of a benchmark are those in few of its items.  One pass
-   over all texts lists where they occur.
+1. The telling words of a benchmark are those in few of its items; an item
+   that has hardly any adds its least common ones.  Items with the same text
+   count once.  One pass over all texts lists where these words occur.
 2. A distributed randomised SVD of the TF-IDF matrix of all passages (64 words
    each) gives a latent space: every task multiplies its passages with a random
    matrix and back, and the sum of these products determines the space.
@@ -33,6 +34,8 @@ WINDOW_STEPS = 4
 PART_WORDS = 48
 #: Words in more than this share of a benchmark's items tell nothing.
 COMMON_SHARE = 0.05
+#: An item, or part of one, with fewer telling words adds its least common ones.
+FEWEST_TERMS = 4
 RANK = 256
 MIN_COSINE = 0.45
 #: Share of an item's words, in order, that make a copy; or a paraphrase, together with its answer.
@@ -82,10 +85,18 @@ def benchmark_parts(items: list[tuple[int, str]]) -> list[Part]:
 
 
 def telling_terms(parts: list[Part]) -> np.ndarray:
-    """Words in at most a twentieth of the items, or in one; sorted hashes."""
+    """Words in at most a twentieth of the items, or in one, and the least common
+    words of parts with few of these; sorted hashes."""
     owners = pd.DataFrame({"item": [p.item for p in parts for _ in p.words], "word": [w for p in parts for w in p.words.tolist()]}).drop_duplicates()
     shares = owners.groupby("word").size()
-    return np.sort(shares.index[shares <= max(1, COMMON_SHARE * owners.item.nunique())].to_numpy(dtype=np.uint64))
+    limit = max(1, COMMON_SHARE * owners.item.nunique())
+    words, counts = shares.index.to_numpy(dtype=np.uint64), shares.to_numpy()
+    chosen = counts <= limit
+    for part in parts:
+        own = np.searchsorted(words, np.unique(part.words))
+        if (counts[own] <= limit).sum() < FEWEST_TERMS:
+            chosen[own[np.argsort(counts[own], kind="stable")[:FEWEST_TERMS]]] = True
+    return words[chosen]
 
 
 def _known(block: TextBlock, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -251,16 +262,16 @@ def _leaks_of_block(block: TextBlock, space: LatentSpace, parts: list[Part], dir
     return out
 
 
-def _leaks(space: LatentSpace, parts: list[Part]):
+def _leaks(space: LatentSpace, parts: list[Part], ids: list[list[int]]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         directions = _directions(space, parts)
         for batch in batches:
             rows, items, shares = [], [], []
             for block in blocks(batch.column("text"), UNPUNCTUATED):
                 for (row, item), share in _leaks_of_block(block, space, parts, directions).items():
-                    rows.append(block.first + row)
-                    items.append(item)
-                    shares.append(share)
+                    rows += [block.first + row] * len(ids[item])
+                    items += ids[item]
+                    shares += [share] * len(ids[item])
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows, pa.int64())), pa.array(items, pa.int64()), pa.array(shares, pa.float64())], ["id", "item_id", "share"])
 
     return run
@@ -273,18 +284,20 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc
     ``item_id``, and ``share`` of the item's words that the document has in
     order.  ``benchmark`` comes to every task and must fit in its memory.
 
-    Null and empty texts contain nothing and items without a telling word are
-    never found.  A document without id is reported with a null one; repeated
+    Null and empty texts contain nothing.  Items with the same text are all
+    reported.  A document without id is reported with a null one; repeated
     rows are reported each.  Other columns are ignored.
     """
-    items = [(r[0], r[1]) for r in benchmark.where(F.col(item_text_col).isNotNull() & F.col(item_col).isNotNull()).select(item_col, item_text_col).distinct().collect()]
+    ids_of: dict[str, list[int]] = {}
+    for item, text in benchmark.where(F.col(item_text_col).isNotNull() & F.col(item_col).isNotNull()).select(item_col, item_text_col).distinct().collect():
+        ids_of.setdefault(text, []).append(item)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    parts = benchmark_parts(items)
+    parts = benchmark_parts(list(enumerate(ids_of)))
     space = latent_space(texts.select("text"), parts) if parts else None
     if space is None:
         found = texts.where("false").select("id", F.lit(0).cast("long").alias("item_id"), F.lit(0.0).alias("share"))
     else:
-        found = texts.mapInArrow(_leaks(space, parts), "id long, item_id long, share double")
+        found = texts.mapInArrow(_leaks(space, parts, list(ids_of.values())), "id long, item_id long, share double")
     return found.withColumnRenamed("id", id_col)
 
 

@@ -141,6 +141,16 @@ def test_benchmark_items_are_found_whole_and_paraphrased(spark):
     assert decontamination.common_subsequence(np.array([1, 2, 3, 4, 2]), np.array([2, 9, 3, 2, 2])) == 3
 
 
+def test_repeated_and_reordered_benchmark_items_are_found(spark):
+    rng = np.random.default_rng(7)
+    items = [" ".join(f"term{i}x{x}" for x in rng.permutation(30)) + "." for i in range(8)]
+    items += [items[0], *(" ".join(f"same{x}" for x in rng.permutation(30)) + "." for _ in range(3))]
+    texts = [" ".join(f"fill{x}" for x in rng.integers(0, 900, 80)) + f" {item} end" for item in (items[0], items[10])]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.benchmark_leaks(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (0, 8), (1, 10)]
+
+
 def test_chats_read_back_as_written(spark):
     # Made-up turns that hold the markers of the format itself.
     turns = [(1, 0, "user", "a<|end|>b"), (1, 1, "assistant", "<\\|text|> <"), (1, 2, None, None), (2, 0, "assistant", "é\n"), (2, 0, "assistant", "é\n")]
