@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erpflow.sources.store import work_dir
@@ -19,6 +19,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
+    """``rows`` with their ``place`` in their group, from 0, and the group's ``size``.
+
+    Rows are sorted across partitions, so that a group may fill many of them;
+    places follow from the rows that a group has in the partitions before.
+    """
+    ordered = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    ordered = stored(ordered.withColumn("__row", F.monotonically_increasing_id()), "ordered").withColumn("__part", F.shiftright("__row", 33))
+    parts = ordered.groupBy(F.col(group).alias("__group"), F.col("__part").alias("__in")).agg(F.min("__row").alias("__first"), F.count("*").alias("__rows"))
+    earlier = Window.partitionBy("__group").orderBy("__in").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("__before", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)))
+    parts = parts.withColumn("size", F.sum("__rows").over(Window.partitionBy("__group")))
+    placed = ordered.join(parts, F.col(group).eqNullSafe(F.col("__group")) & (F.col("__part") == F.col("__in")))
+    return placed.select(*rows.columns, (F.col("__row") - F.col("__first") + F.col("__before")).alias("place"), "size")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(``node``, ``component``) for every node of ``links(a, b)``.
 
