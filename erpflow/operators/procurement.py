@@ -202,6 +202,72 @@ def goods_receipts(lines: DataFrame, ekbe: DataFrame, *, corrected: bool = False
     return df.drop("__net")
 
 
+#: How totals of the same PO item combine; ``history_totals`` gives their meaning.
+HISTORY_TOTALS = {
+    "movements": ("bigint", F.sum), "receipts": ("bigint", F.sum), "rejections": ("bigint", F.sum),
+    "received_quantity": ("decimal(25,3)", F.sum), "received_amount": ("decimal(25,2)", F.sum),
+    "local_amount": ("decimal(25,2)", F.sum), "rejected_quantity": ("decimal(25,3)", F.sum),
+    "last_movement": ("date", F.max), "last_receipt": ("date", F.max),
+    "invoice_quantity": ("decimal(25,3)", F.sum), "invoice_amount": ("decimal(25,2)", F.sum),
+    "invoice_count": ("bigint", F.sum), "invoice_date": ("date", F.max),
+    "invoice_year": ("int", F.max), "invoice_month": ("int", F.max), "invoice_week": ("int", F.max),
+}
+
+
+def history_totals(ekbe: DataFrame) -> DataFrame:
+    """Totals of the goods movements and invoice receipts of each PO item.
+
+    One grouped pass over the purchase history gives everything that the flags
+    of an item depend on: the number of movements, receipts and rejections, the
+    signed quantity and amount received, the latest movement and receipt, and
+    the invoiced quantity and amount.  A value without rows of its kind is NULL.
+    Totals of parts of the history combine (``HISTORY_TOTALS``).
+    """
+    moved = (F.col("vgabe") == GOODS_RECEIPT) & F.col("bwart").isin(*MOVEMENTS)
+    receipt = moved & _is_receipt()
+    rejected = moved & F.col("bwart").isin(*REJECTIONS)
+    invoiced = F.col("vgabe") == INVOICE_RECEIPT
+    one = F.lit(1).cast("bigint")
+    values = {
+        "movements": F.when(moved, one), "receipts": F.when(receipt, one), "rejections": F.when(rejected, one),
+        "received_quantity": F.when(receipt, F.col("menge")).when(moved, -F.col("menge")),
+        "received_amount": F.when(receipt, F.col("dmbtr")).when(moved, -F.col("dmbtr")),
+        "local_amount": F.when(moved, F.col("dmbtr")), "rejected_quantity": F.when(rejected, F.col("menge")),
+        "last_movement": F.when(moved, F.col("budat")), "last_receipt": F.when(receipt, F.col("budat")),
+        "invoice_quantity": F.when(invoiced, F.col("menge")), "invoice_amount": F.when(invoiced, F.col("dmbtr")),
+        "invoice_count": F.when(invoiced, one), "invoice_date": F.when(invoiced, F.col("budat")),
+        "invoice_year": F.when(invoiced, F.year("budat")), "invoice_month": F.when(invoiced, F.month("budat")),
+        "invoice_week": F.when(invoiced, F.weekofyear("budat")),
+    }
+    rows = ekbe.where(moved | invoiced)
+    return rows.groupBy(*PO_ITEM).agg(*(how(values[c]).cast(t).alias(c) for c, (t, how) in HISTORY_TOTALS.items()))
+
+
+def with_item_flags(items: DataFrame, *, corrected: bool = False) -> DataFrame:
+    """The flags of ``goods_receipts`` for a whole PO item, from its totals.
+
+    An item is on time if it has receipts only, the last one by the due date.
+    The cycle time is the longest of its rows: that of a receipt, or 0 for any
+    other row.  On time, in full, accurate and cycle time are NULL unless the
+    item is completed.
+    """
+    moves, receipts = (F.coalesce(c, F.lit(0)) for c in ("movements", "receipts"))
+    days = F.datediff("last_movement", "bedat")
+    cycle = F.when(receipts == 0, 0).when(receipts == moves, days).otherwise(F.greatest(days, F.lit(0)))
+    on_time = F.coalesce((receipts > 0) & (receipts == moves) & (F.col("last_receipt") <= F.col("eindt")), F.lit(False))
+    completed = F.col("elikz") == "X"
+    df = items.withColumns(
+        {
+            "is_delivered": F.col("elikz").isNotNull(),
+            "is_rejected": F.coalesce(F.col("rejections") > 0, F.lit(False)),
+            "cycle_time_days": F.when(completed, cycle),
+            "on_time": F.when(completed, on_time),
+            "__net": F.col("received_quantity"),
+        }
+    )
+    return with_receipt_accuracy(with_receipt_in_full(df, corrected=corrected)).drop("__net")
+
+
 def goods_receipt_movements(lines: DataFrame, ekbe: DataFrame) -> DataFrame:
     df = goods_receipts(lines, ekbe)
     return df.select(

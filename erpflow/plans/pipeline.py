@@ -177,9 +177,8 @@ def build_vendor_mart(wh: Warehouse, t: Mapping[str, DataFrame], md: Mapping[str
                       lines: DataFrame, cur: Mapping[str, DataFrame], fiscal_days: DataFrame,
                       params: RunParams) -> DataFrame:
     rollup = vendors.po_item_rollup(lines, t["ekbe"], corrected=params.corrected)
-    invoices = vendors.invoice_receipt_totals(t["ekbe"])
     mart = vendors.vendor_performance(
-        rollup, invoices, t["ekko"], t["ekpo"], cur["rate_intervals"], md["vendors"], md["companies"],
+        rollup, t["ekko"], t["ekpo"], cur["rate_intervals"], md["vendors"], md["companies"],
         md["purchasing_organizations"], md["purchasing_groups"], md["languages"], md["materials"],
         md["material_types"], fiscal_days, cur["currency_factors"], params,
     )

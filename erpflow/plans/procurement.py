@@ -14,15 +14,9 @@ def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return procurement.po_schedule_lines(*src(spark, source_dir, "ekko", "ekpo", "eket"))
 
 
-def _rollup(spark: SparkSession, source_dir: str, corrected: bool = False, carry: bool = True) -> DataFrame:
+def _rollup(spark: SparkSession, source_dir: str, corrected: bool = False) -> DataFrame:
     (ekbe,) = src(spark, source_dir, "ekbe")
-    attrs = vendors.ITEM_ATTRIBUTES if carry else ()
-    return vendors.po_item_rollup(_lines(spark, source_dir), ekbe, corrected=corrected, carry=attrs)
-
-
-def _invoices(spark: SparkSession, source_dir: str) -> DataFrame:
-    (ekbe,) = src(spark, source_dir, "ekbe")
-    return vendors.invoice_receipt_totals(ekbe)
+    return vendors.po_item_rollup(_lines(spark, source_dir), ekbe, corrected=corrected, carry=vendors.ITEM_ATTRIBUTES)
 
 
 def po_schedule_mart(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,35 +49,36 @@ def goods_receipt_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def po_item_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Goods movements collapsed to one row per PO item."""
-    return _rollup(spark, source_dir, carry=False)
+    return _rollup(spark, source_dir).select(*vendors.ROLLUP_COLUMNS)
 
 
 def invoice_receipt_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Invoice receipt totals per PO item."""
-    return _invoices(spark, source_dir)
+    (ekbe,) = src(spark, source_dir, "ekbe")
+    return vendors.invoice_receipt_totals(ekbe)
 
 
 def vendor_item_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Vendor KPI labels per PO item."""
-    return vendors.vendor_item_labels(_rollup(spark, source_dir), _invoices(spark, source_dir), params().as_of)
+    return vendors.vendor_item_labels(_rollup(spark, source_dir), params().as_of)
 
 
 def vendor_item_labels_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
     """Vendor KPI labels with the corrected flag rules."""
     rollup = _rollup(spark, source_dir, corrected=True)
-    return vendors.vendor_item_labels(rollup, _invoices(spark, source_dir), params().as_of)
+    return vendors.vendor_item_labels(rollup, params().as_of)
 
 
 def past_due_po_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Undelivered PO items past their due date."""
     (ekko,) = src(spark, source_dir, "ekko")
-    return vendors.past_due_po_items(_rollup(spark, source_dir), _invoices(spark, source_dir), ekko, params().as_of)
+    return vendors.past_due_po_items(_rollup(spark, source_dir), ekko, params().as_of)
 
 
 def _amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     ekko, ekpo, tcurr = src(spark, source_dir, "ekko", "ekpo", "tcurr")
     return vendors.po_amounts_in_target(
-        _rollup(spark, source_dir), _invoices(spark, source_dir), ekko, ekpo, rate_intervals(tcurr), params()
+        _rollup(spark, source_dir), ekko, ekpo, rate_intervals(tcurr), params()
     )
 
 
@@ -102,7 +97,7 @@ def vendor_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly vendor scorecard."""
     ekko, ekpo = src(spark, source_dir, "ekko", "ekpo")
     return vendors.vendor_scorecard(
-        _rollup(spark, source_dir), _invoices(spark, source_dir), ekko, ekpo, params().as_of
+        _rollup(spark, source_dir), ekko, ekpo, params().as_of
     )
 
 

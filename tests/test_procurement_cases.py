@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from erpflow.operators import procurement, vendors
+from erpflow.plans import procurement as jobs
 from tests.rows import D, table
 
 AS_OF = D(2024, 2, 1)
@@ -42,8 +43,7 @@ def _labels(po, corrected=False):
     ekko, ekpo, eket, ekbe = po
     lines = procurement.po_schedule_lines(ekko, ekpo, eket)
     rollup = vendors.po_item_rollup(lines, ekbe, corrected=corrected)
-    inv = vendors.invoice_receipt_totals(ekbe)
-    df = vendors.labelled_items(rollup, inv, AS_OF)
+    df = vendors.with_vendor_labels(rollup, AS_OF)
     return {r.ebelp: r for r in df.collect()}
 
 
@@ -65,6 +65,12 @@ def test_vendor_cases(po):
     assert lab["00020"].is_rejected and int(lab["00020"].rejected_quantity) == 10
 
 
+def test_the_history_is_read_once_without_windows(spark, sf_dir):
+    for job in (jobs.po_item_rollup, jobs.vendor_item_labels, jobs.vendor_scorecard):
+        plan = job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ekbe.parquet") == 1 and "Window" not in plan
+
+
 def test_vendor_cases_corrected(po):
     lab = _labels(po, corrected=True)
     assert (lab["00030"].in_full_label, lab["00030"].otif_label) == ("NotDeliveredInFull", "NotOTIF")
