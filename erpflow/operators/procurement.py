@@ -91,14 +91,16 @@ def po_schedule_lines(ekko: DataFrame, ekpo: DataFrame, eket: DataFrame) -> Data
     sched = eket.groupBy(*PO_ITEM).agg(
         F.max("eindt").alias("eindt"), F.max("bedat").alias("schedule_bedat")
     )
-    df = items.join(head, ["mandt", "ebeln"], "inner").join(sched, PO_ITEM, "left")
+    return with_tolerances(items.join(head, ["mandt", "ebeln"], "inner").join(sched, PO_ITEM, "left"))
+
+
+def with_tolerances(items: DataFrame) -> DataFrame:
+    """Under- and over-delivery tolerances as quantities."""
 
     def tolerance(pct: str):
         return F.coalesce(F.col(pct) * F.col("menge") / F.lit(100), F.lit(0)).cast("decimal(22,6)")
 
-    return df.withColumns(
-        {"under_tolerance": tolerance("untto"), "over_tolerance": tolerance("uebto")}
-    )
+    return items.withColumns({"under_tolerance": tolerance("untto"), "over_tolerance": tolerance("uebto")})
 
 
 def _is_receipt():

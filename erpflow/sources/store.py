@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Folder of an empty table with the columns of a partitioned version; Spark skips names with an underscore.
+SCHEMA = "_columns"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -48,9 +52,27 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    fs, p, _ = _fs(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in the same run."""
+    fs, p, _ = _fs(spark, path)
+    fs.delete(p, True)
+
+
+def _read_version(spark: SparkSession, path: str) -> DataFrame:
+    """A partitioned version may have no files: its columns are kept beside them."""
+    if not path_exists(spark, f"{path}/{SCHEMA}"):
+        return spark.read.parquet(path)
+    return spark.read.schema(spark.read.parquet(f"{path}/{SCHEMA}").schema).parquet(path)
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     versions = committed_versions(spark, table_dir)
-    return spark.read.parquet(version_path(table_dir, versions[-1])) if versions else None
+    return _read_version(spark, version_path(table_dir, versions[-1])) if versions else None
 
 
 def write_next(spark: SparkSession, table_dir: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -58,7 +80,9 @@ def write_next(spark: SparkSession, table_dir: str, df: DataFrame, partition_by:
     versions = committed_versions(spark, table_dir)
     nxt = version_path(table_dir, (versions[-1] if versions else 0) + 1)
     df.write.mode("overwrite").parquet(nxt, partitionBy=list(partition_by))
-    return spark.read.parquet(nxt)
+    if partition_by:
+        spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{nxt}/{SCHEMA}")
+    return _read_version(spark, nxt)
 
 
 def model_path(warehouse: str, layer: str, name: str) -> str:

@@ -1,24 +1,20 @@
 """Incremental refresh of the stored fulfilment labels.
 
-Each run receives the rows of vbak, vbap, likp, lips and vbrp that arrived
-since the previous run.  It
+New rows of vbak, vbap, likp, lips and vbrp land in batches.  A refresh
 
-1. appends them to the accumulated inputs (folder ``run=<id>`` per table,
-   overwritten if the same run is repeated);
-2. finds the order items they touch: new item rows, items of new order
-   headers, items referenced by new delivery items or by items of new
+1. finds the order items that the new batches touch: new item rows, items of
+   new order headers, items referenced by new delivery items or by items of new
    delivery headers, and items referenced by new invoice items;
-3. recomputes the labels of those items only, from the accumulated inputs
-   restricted to them, using the current version of each order item;
-4. writes the next table version: the previous rows of untouched items
-   plus the recomputed rows (superseded item versions disappear with
-   their item's old rows);
-5. records the run id once the version is complete.
-
-A run whose id is already recorded is skipped, and a run that stopped
-before recording is repeated from step 1 with the same result, so a
-restart neither loses nor repeats work.  The stored table always equals a
-full rebuild over all input seen so far.
+2. computes the labels of those items again from all rows landed, using the
+   current version of each order item;
+3. puts them in place of the items' old rows (those of superseded versions
+   disappear) in the buckets that the items lie in.  Other buckets keep their
+   files.
+
+The table's new version also names the batches that it holds: a refresh that
+stopped before it was complete is repeated with the same result, and a batch
+is never applied twice.  The stored labels always equal a full rebuild over
+all rows landed so far.
 """
 
 from __future__ import annotations
@@ -29,7 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpflow.operators.fulfilment import ITEM_KEY, order_item_fulfilment_labels
-from erpflow.sources.store import path_exists, read_current, write_next
+from erpflow.sources.buckets import BucketedTable
+from erpflow.sources.store import child_names, remove_folder, work_dir
+from erpflow.streaming.totals import raw_schema
 from erpflow.streaming.versions import newest_per_key
 
 TABLES = ("vbak", "vbap", "likp", "lips", "vbrp")
@@ -37,6 +35,7 @@ LABEL_COLUMNS = [
     "mandt", "vbeln", "posnr", "delivery", "delivery_item", "invoice", "invoice_item", "on_time", "in_full",
     "otif", "open_order", "blocked", "cycle_time_days",
 ]
+LABEL_SCHEMA = ", ".join(f"{c} {'int' if c == 'cycle_time_days' else 'string'}" for c in LABEL_COLUMNS)
 VERSION_ORDER = ("recordstamp", "kwmeng", "netwr")
 
 
@@ -71,52 +70,55 @@ def affected_items(new: Mapping[str, DataFrame], acc: Mapping[str, DataFrame]) -
 
 
 class FulfilmentRefresh:
-    """Keeps ``state_dir/labels`` equal to the fulfilment labels of all
-    input seen so far."""
+    """Keeps the labels below ``folder`` equal to the fulfilment labels of all
+    rows landed so far."""
 
-    def __init__(self, spark: SparkSession, state_dir: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 32):
         self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.labels_dir = f"{self.state_dir}/labels"
+        self.folder = folder.rstrip("/")
+        self.labels = BucketedTable(spark, f"{self.folder}/labels", LABEL_SCHEMA, ITEM_KEY, buckets)
 
-    def _input_dir(self, table: str) -> str:
-        return f"{self.state_dir}/inputs/{table}"
+    def landing(self, table: str) -> str:
+        """The folder that takes new rows of a table, each batch in a folder of its own."""
+        return f"{self.folder}/inputs/{table}"
 
-    def _done_marker(self, run_id: str) -> str:
-        return f"{self.state_dir}/progress/run={run_id}"
-
-    def is_done(self, run_id: str) -> bool:
-        return path_exists(self.spark, f"{self._done_marker(run_id)}/_SUCCESS")
-
-    def current(self) -> DataFrame | None:
-        return read_current(self.spark, self.labels_dir)
-
-    def run(self, run_id: str, new: Mapping[str, DataFrame]) -> DataFrame:
-        """Apply one run's new rows; returns the stored labels."""
-        if self.is_done(run_id):
-            return self.current()
+    def run(self, name: str, new: Mapping[str, DataFrame]) -> DataFrame:
+        """Land the new rows of one run, apply them and return the labels."""
         for table in TABLES:
-            new[table].write.mode("overwrite").parquet(f"{self._input_dir(table)}/run={run_id}")
-        acc = {t: self.spark.read.parquet(self._input_dir(t)).drop("run") for t in TABLES}
-        fresh = {t: self.spark.read.parquet(f"{self._input_dir(t)}/run={run_id}") for t in TABLES}
-        touched = affected_items(fresh, acc)
-        touched_refs = {
+            new[table].write.mode("overwrite").parquet(f"{self.landing(table)}/batch_id={name}")
+        return self.apply()
+
+    def apply(self) -> DataFrame:
+        """Bring the labels up to date with everything landed and return them."""
+        done = set(self.labels.applied())
+        landed = {t: child_names(self.spark, self.landing(t)) for t in TABLES}
+        new = {t: [b for b in batches if f"{t}/{b}" not in done] for t, batches in landed.items()}
+        if any(new.values()):
+            acc, fresh = ({t: self._rows(t, names[t]) for t in TABLES} for names in (landed, new))
+            # Every table is cut down to these keys: written once, they need not be found each time.
+            keys = work_dir(self.spark, "touched")
+            affected_items(fresh, acc).write.parquet(keys)
+            names = [f"{t}/{b}" for t in TABLES for b in new[t]]
+            self.labels.change(names, self.spark.read.parquet(keys), lambda old, touched: self._replaced(old, touched, acc))
+            remove_folder(self.spark, keys)
+        return self.labels.read()
+
+    def _rows(self, table: str, batches: list[str]) -> DataFrame:
+        paths = [f"{self.landing(table)}/{b}" for b in batches]
+        if not paths:
+            return self.spark.createDataFrame([], raw_schema(table))
+        return self.spark.read.schema(raw_schema(table)).parquet(*paths)
+
+    @staticmethod
+    def _replaced(old: DataFrame, touched: DataFrame, acc: Mapping[str, DataFrame]) -> DataFrame:
+        """The rows of untouched items, and new ones of those touched."""
+        refs = {
             "lips": touched.select("mandt", F.col("vbeln").alias("vgbel"), F.col("posnr").alias("vgpos")),
             "vbrp": touched.select("mandt", F.col("vbeln").alias("aubel"), F.col("posnr").alias("aupos")),
         }
         vbap = acc["vbap"].join(touched, ITEM_KEY, "left_semi")
-        lips = acc["lips"].join(touched_refs["lips"], ["mandt", "vgbel", "vgpos"], "left_semi")
-        vbrp = acc["vbrp"].join(touched_refs["vbrp"], ["mandt", "aubel", "aupos"], "left_semi")
+        lips = acc["lips"].join(refs["lips"], ["mandt", "vgbel", "vgpos"], "left_semi")
+        vbrp = acc["vbrp"].join(refs["vbrp"], ["mandt", "aubel", "aupos"], "left_semi")
         likp = acc["likp"].join(lips.select("mandt", "vbeln").distinct(), ["mandt", "vbeln"], "left_semi")
         vbak = acc["vbak"].join(touched.select("mandt", "vbeln").distinct(), ["mandt", "vbeln"], "left_semi")
-        recomputed = fulfilment_labels_current(vbak, vbap, likp, lips, vbrp)
-        previous = self.current()
-        if previous is None:
-            table = recomputed
-        else:
-            table = previous.join(touched, ITEM_KEY, "left_anti").unionByName(recomputed)
-        stored = write_next(self.spark, self.labels_dir, table)
-        self.spark.range(1).select(F.lit(run_id).alias("run_id")).write.mode("overwrite").parquet(
-            self._done_marker(run_id)
-        )
-        return stored
+        return old.join(touched, ITEM_KEY, "left_anti").unionByName(fulfilment_labels_current(vbak, vbap, likp, lips, vbrp))

@@ -9,19 +9,19 @@ its job then starts anew.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from erpflow.sources.raw import read_source
-from erpflow.sources.store import contents_key, is_directory, job_dir
-from erpflow.streaming import totals
-from erpflow.streaming.incremental import FulfilmentRefresh
+from pyspark.sql.types import StructType
+
+from erpflow.operators.fulfilment import ITEM_KEY
+from erpflow.plans.common import params
+from erpflow.sources.buckets import BucketedTable
+from erpflow.sources.store import child_names, contents_key, is_directory, job_dir
+from erpflow.streaming import totals, vendor_refresh
+from erpflow.streaming.incremental import TABLES, VERSION_ORDER, FulfilmentRefresh, current_order_items
 from erpflow.streaming.versions import upsert_newest
 
-# Arrival cut-off used to replay the extracts as two consecutive runs.
-REPLAY_CUTOFF = dt.date(2024, 1, 1)
-
 
 def _extract_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Stream a raw table stored as ``{table}.parquet``: a folder of files is
@@ -33,9 +33,9 @@ def _extract_stream(spark: SparkSession, source_dir: str, table: str) -> DataFra
     return totals.read_extract_stream(spark, source_dir, table, f"{table}.parquet")
 
 
-def _state_dir(spark: SparkSession, name: str, source_dir: str, table: str) -> str:
-    path = f"{source_dir}/{table}.parquet"
-    return job_dir(spark, name, source_dir, *([] if is_directory(spark, path) else [contents_key(spark, path)]))
+def _state_dir(spark: SparkSession, name: str, source_dir: str, *tables: str) -> str:
+    paths = [f"{source_dir}/{table}.parquet" for table in tables]
+    return job_dir(spark, name, source_dir, *[contents_key(spark, p) for p in paths if not is_directory(spark, p)])
 
 
 def delivery_stream_item_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,42 +56,43 @@ def goods_receipt_stream_daily(spark: SparkSession, source_dir: str) -> DataFram
     return totals.daily_receipt_totals(totals.read_partials(spark, f"{run}/partials", totals.RECEIPT_PARTIALS))
 
 
+def _landed(spark: SparkSession, source_dir: str, table: str, folder: str, checkpoint: str,
+            part: Callable[[DataFrame], DataFrame], schema: str | StructType) -> dict[str, DataFrame]:
+    """Write ``part`` of the rows in new files of a table as a further batch
+    below ``folder``; returns all batches by name."""
+    totals.run_partial_totals(_extract_stream(spark, source_dir, table), part, folder, checkpoint)
+    return {f"{table}/{b}": spark.read.schema(schema).parquet(f"{folder}/{b}") for b in child_names(spark, folder)}
+
+
 def order_items_current_version(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current version of every order item, upserted into a stored table."""
-    vbap = read_source(spark, source_dir, "vbap")
-    table = upsert_newest(
-        spark, _state_dir(spark, "order_items_current_version", source_dir, "vbap"), vbap, ["mandt", "vbeln", "posnr"],
-        ["recordstamp", "kwmeng", "netwr"],
-    )
+    """Current version of every order item, upserted into a stored table from
+    new files of vbap."""
+    run = _state_dir(spark, "order_items_current_version", source_dir, "vbap")
+    schema = totals.raw_schema("vbap")
+    batches = _landed(spark, source_dir, "vbap", f"{run}/arrived", f"{run}/checkpoint", current_order_items, schema)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+    table = upsert_newest(BucketedTable(spark, f"{run}/items", columns, ITEM_KEY), batches, VERSION_ORDER)
     return table.select("mandt", "vbeln", "posnr", "recordstamp", "matnr", "kwmeng", "netwr", "abgru")
 
 
-def _arrived(df: DataFrame, stamp: F.Column, before: bool) -> DataFrame:
-    early = F.coalesce(stamp < F.lit(REPLAY_CUTOFF), F.lit(False))
-    return df.where(early if before else ~early)
+def incremental_vendor_refresh(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Stored vendor item labels kept current from new files of ekko, ekpo,
+    eket and ekbe; only the POs in touched buckets are computed again."""
+    run = _state_dir(spark, "incremental_vendor_refresh", source_dir, *vendor_refresh.PARTS)
+    refresh, parts = vendor_refresh.VendorRefresh(spark, run), {}
+    for table, part in vendor_refresh.PARTS.items():
+        folders = (f"{run}/arrived/{table}", f"{run}/checkpoints/{table}")
+        parts |= _landed(spark, source_dir, table, *folders, part, vendor_refresh.STATE_SCHEMA)
+    refresh.apply(parts)
+    return refresh.labels(as_of or params().as_of)
 
 
 def incremental_fulfilment_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stored fulfilment labels kept current by two incremental runs: the
-    rows that arrived before the cut-off, then the rest.
-
-    The two runs belong to the extracts as they are: repeated, they are
-    skipped; with files added or replaced, both start anew."""
-    vbak, vbap, likp, lips, vbrk, vbrp = (
-        read_source(spark, source_dir, t) for t in ("vbak", "vbap", "likp", "lips", "vbrk", "vbrp")
-    )
-    invoice_date = vbrk.select("mandt", "vbeln", F.col("erdat").alias("__invoice_created"))
-    vbrp_dated = vbrp.join(invoice_date, ["mandt", "vbeln"], "left")
-    contents = [contents_key(spark, f"{source_dir}/{t}.parquet") for t in ("vbak", "vbap", "likp", "lips", "vbrk", "vbrp")]
-    refresh = FulfilmentRefresh(spark, job_dir(spark, "incremental_fulfilment_refresh", source_dir, *contents))
-    result = None
-    for run_id, before in (("before-cutoff", True), ("after-cutoff", False)):
-        new = {
-            "vbak": _arrived(vbak, F.col("erdat"), before),
-            "vbap": _arrived(vbap, F.col("recordstamp"), before),
-            "likp": _arrived(likp, F.col("erdat"), before),
-            "lips": _arrived(lips, F.col("recordstamp"), before),
-            "vbrp": _arrived(vbrp_dated, F.col("__invoice_created"), before).drop("__invoice_created"),
-        }
-        result = refresh.run(run_id, new)
-    return result
+    """Stored fulfilment labels kept current from new files of vbak, vbap,
+    likp, lips and vbrp; only the order items they touch are computed again."""
+    run = _state_dir(spark, "incremental_fulfilment_refresh", source_dir, *TABLES)
+    refresh = FulfilmentRefresh(spark, run)
+    for table in TABLES:
+        stream = _extract_stream(spark, source_dir, table)
+        totals.run_partial_totals(stream, lambda rows: rows, refresh.landing(table), f"{run}/checkpoints/{table}")
+    return refresh.apply()

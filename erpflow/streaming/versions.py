@@ -1,13 +1,14 @@
-"""Keyed upserts into versioned stored tables."""
+"""Keyed upserts into stored tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erpflow.sources.store import read_current, write_next
+from erpflow.sources.buckets import BucketedTable
 
 
 def newest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -21,13 +22,15 @@ def newest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     )
 
 
-def upsert_newest(spark: SparkSession, table_dir: str, batch: DataFrame, key: Sequence[str],
-                  order: Sequence[str]) -> DataFrame:
-    """Merge a batch into the stored table, newest row per key winning.
+def upsert_newest(table: BucketedTable, batches: Mapping[str, DataFrame], order: Sequence[str]) -> DataFrame:
+    """Merge named batches into the stored table, newest row per key winning.
 
-    Merging is a max over rows, so applying batches in any split and order,
-    or applying one twice, gives the same table.
+    Only the buckets of their keys are written.  Merging is a max over rows, so
+    any split and order of the batches gives the same table; a batch that was
+    merged before is skipped.
     """
-    current = read_current(spark, table_dir)
-    merged = batch if current is None else current.unionByName(batch.select(*current.columns))
-    return write_next(spark, table_dir, newest_per_key(merged, key, order))
+    done = set(table.applied())
+    if new := [name for name in batches if name not in done]:
+        rows = reduce(DataFrame.unionByName, (batches[name] for name in new))
+        table.change(new, rows, lambda old, batch: newest_per_key(old.unionByName(batch), table.key, order))
+    return table.read()

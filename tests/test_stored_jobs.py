@@ -9,12 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from erpflow.plans.document_flow import dangling_references_report
 from erpflow.plans.procurement import po_schedule_mart
-from erpflow.sources.raw import read_source
+from erpflow.sources.raw import RAW_SCHEMAS, read_source
 from erpflow.sources.store import committed_versions, job_dir
 from erpflow.streaming import jobs, totals
 from erpflow.streaming.incremental import LABEL_COLUMNS, fulfilment_labels_current
 from tests.compare import canon_rows
+from tests.rows import table
 
 
 @pytest.fixture()
@@ -53,13 +55,13 @@ def test_upserts_go_into_the_kept_table(spark, growing, scratch_dir):
     keys = landed.select("mandt", "vbeln", "posnr").distinct().count()
     assert jobs.order_items_current_version(spark, scratch_dir).count() == keys > before
     assert first.count() == before
-    assert len(committed_versions(spark, job_dir(spark, "order_items_current_version", scratch_dir))) == 2
+    assert len(committed_versions(spark, job_dir(spark, "order_items_current_version", scratch_dir) + "/items")) == 2
 
 
 def test_a_replaced_file_is_read_again(spark, data_root, scratch_dir):
     names = ("vbak", "vbap", "likp", "lips", "vbrk", "vbrp")
-    for table in names:
-        shutil.copy(f"{data_root}/sf0.001/{table}.parquet", scratch_dir)
+    for name in names:
+        shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", f"{scratch_dir}/{name}.parquet")
     first = canon_rows(jobs.incremental_fulfilment_refresh(spark, scratch_dir).collect())
     assert canon_rows(jobs.incremental_fulfilment_refresh(spark, scratch_dir).collect()) == first
     delivered = jobs.delivery_stream_item_totals(spark, scratch_dir).agg(F.sum("delivery_items")).first()[0]
@@ -73,6 +75,26 @@ def test_a_replaced_file_is_read_again(spark, data_root, scratch_dir):
     assert len(fewer) == jobs.delivery_stream_item_totals(spark, scratch_dir).agg(F.sum("delivery_items")).first()[0] < delivered
 
 
+def test_a_new_file_reaches_the_stored_fulfilment_labels(spark, growing, scratch_dir):
+    for table in ("vbak", "likp", "lips", "vbrp"):
+        for part in (0, 1):
+            growing(table, part)
+    for part in (0, 1):
+        growing("vbap", part)
+        labels = jobs.incremental_fulfilment_refresh(spark, scratch_dir)
+        tables = [read_source(spark, scratch_dir, t) for t in ("vbak", "vbap", "likp", "lips", "vbrp")]
+        assert canon_rows(labels.collect()) == canon_rows(fulfilment_labels_current(*tables).collect())
+
+
+def test_references_without_fault(spark, scratch_dir):
+    """With nothing to set aside, every kind of reference is reported with zeros."""
+    for name in RAW_SCHEMAS:
+        table(spark, name, []).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for _ in range(2):
+        report = dangling_references_report(spark, scratch_dir).collect()
+        assert len(report) == 12 and not any(v for row in report for v in row if isinstance(v, int))
+
+
 def test_the_schedule_table_is_replaced_in_place(spark, data_root):
     source = f"{data_root}/sf0.001"
     first, second = po_schedule_mart(spark, source), po_schedule_mart(spark, source)

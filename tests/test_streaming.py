@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from erpflow.sources.buckets import BucketedTable
 from erpflow.sources.raw import read_source
 from erpflow.streaming import incremental, totals
 from erpflow.streaming.versions import upsert_newest
@@ -52,16 +53,17 @@ def test_receipt_stream_matches_batch(spark, sf_dir, scratch_dir):
 
 def test_upsert_any_split_any_order(spark, sf_dir, scratch_dir):
     vbap = read_source(spark, sf_dir, "vbap")
-    key, order = ["mandt", "vbeln", "posnr"], ["recordstamp", "kwmeng", "netwr"]
-    one = upsert_newest(spark, f"{scratch_dir}/one", vbap, key, order)
-    parts = vbap.randomSplit([0.3, 0.3, 0.4], seed=7)
-    random.Random(3).shuffle(parts)
-    table_dir = f"{scratch_dir}/many"
-    for part in parts:
-        upsert_newest(spark, table_dir, part, key, order)
-    many = upsert_newest(spark, table_dir, parts[0], key, order)  # reprocessing a batch changes nothing
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in vbap.schema)
+    one, many = (BucketedTable(spark, f"{scratch_dir}/{name}", columns, incremental.ITEM_KEY, 8) for name in ("one", "many"))
+    order = incremental.VERSION_ORDER
+    upsert_newest(one, {"all": vbap}, order)
+    parts = dict(enumerate(vbap.randomSplit([0.3, 0.3, 0.4], seed=7)))
+    for i in random.Random(3).sample(range(3), 3):
+        upsert_newest(many, {f"part {i}": parts[i]}, order)
+    many = upsert_newest(many, {"again": parts[0], "part 1": parts[1]}, order)  # repeating a batch changes nothing
+    one = one.read()
     assert canon_rows(one.collect()) == canon_rows(many.collect())
-    assert one.count() == vbap.select(*key).distinct().count()
+    assert one.count() == vbap.select(*incremental.ITEM_KEY).distinct().count()
 
 
 def test_incremental_refresh_equals_full_rebuild(spark, sf_dir, scratch_dir):
