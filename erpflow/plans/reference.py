@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpflow.functions.dates import with_date_parts
-from erpflow.functions.rates import apply_rate
 from erpflow.operators import calendars, currency, fiscal
 from erpflow.plans.common import column_bounds, params, src
 
@@ -24,13 +23,11 @@ def order_values_in_usd(spark: SparkSession, source_dir: str) -> DataFrame:
     vbap, tcurr = src(spark, source_dir, "vbap", "tcurr")
     p = params()
     items = vbap.select("mandt", "vbeln", "posnr", "recordstamp", "waerk", "erdat", "netwr")
-    df = currency.lookup_rate(
-        items, currency.rate_intervals(tcurr), client="mandt", source_currency="waerk", date="erdat",
-        rate_type=p.rate_type, target_currency=F.lit("USD"),
-    )
-    return df.select(
-        "mandt", "vbeln", "posnr", "recordstamp", "waerk", "rate", apply_rate("netwr", "rate").alias("netwr_usd")
+    df = currency.convert_currency(
+        items, currency.rate_intervals(tcurr), client="mandt", rate_type=p.rate_type, source_currency="waerk",
+        target_currency=F.lit("USD"), date="erdat", amount="netwr", output="netwr_usd",
     )
+    return df.select("mandt", "vbeln", "posnr", "recordstamp", "waerk", "rate", "netwr_usd")
 
 
 def conversion_quote(spark: SparkSession, source_dir: str) -> DataFrame:
