@@ -16,6 +16,7 @@ tspa, tspat, tvlst, tvfst, t024, t024e, t009, t009b, konv, vbpa).
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,6 +119,8 @@ def build_sales_silver(wh: Warehouse, t: Mapping[str, DataFrame], factors: DataF
         "one_touch_orders": wh.store(
             sales.one_touch_orders(t["vbap"], t["vbep"], t["lips"], t["vbrp"]), "silver", "one_touch_orders"
         ),
+        # The marts keep invoice items whose header is missing, which the billing table drops.
+        "invoices": sales_values.valued_invoice_items(t["vbrk"], t["vbrp"], pricing, factors),
     }
     return out
 
@@ -125,41 +128,21 @@ def build_sales_silver(wh: Warehouse, t: Mapping[str, DataFrame], factors: DataF
 SALES_MARTS = ("sales_fulfilment_mart", "sales_fulfilment_mart_localized")
 
 
-def build_sales_marts(wh: Warehouse, t: Mapping[str, DataFrame], md: Mapping[str, DataFrame],
-                      one_touch: DataFrame, params: RunParams,
+def build_sales_marts(wh: Warehouse, silver: Mapping[str, DataFrame], md: Mapping[str, DataFrame], params: RunParams,
                       which: tuple[str, ...] = SALES_MARTS) -> dict[str, DataFrame]:
-    """The sales marts (both, or those in ``which``), then the not-null
-    report over the marts built."""
+    """The sales marts (both, or those in ``which``) from the cleaned sales
+    tables, then the not-null report over the marts built."""
     dims = {name: md[name] for name in SALES_DIMENSIONS}
-    facts = (t["vbak"], t["vbap"], t["vbep"], t["likp"], t["lips"], t["vbrp"], one_touch)
     out = {}
     for name in which:
         languages = params.languages if name == "sales_fulfilment_mart_localized" else None
-        rows = marts.sales_fulfilment_rows(*facts, dims, languages=languages, corrected=params.corrected)
-        # The per-tenant totals aggregate the rows; checkpointing them into the
-        # shared folder first keeps the join lineage from running twice.
-        finished = marts.finish_sales_fulfilment(rows.checkpoint(), localized=languages is not None)
-        out[name] = wh.store(finished, "gold", name)
+        mart = marts.sales_fulfilment(silver, dims, languages=languages, corrected=params.corrected)
+        out[name] = wh.store(mart, "gold", name)
     reports = [quality.not_null_report(out[name], name, marts.MART_KEY_COLUMNS) for name in which]
-    report = reports[0]
-    for r in reports[1:]:
-        report = report.unionByName(r)
-    out["sales_quality_report"] = wh.store(report, "gold", "sales_quality_report")
+    out["sales_quality_report"] = wh.store(reduce(DataFrame.unionByName, reports), "gold", "sales_quality_report")
     return out
 
 
-def build_sales_values(wh: Warehouse, t: Mapping[str, DataFrame], silver: Mapping[str, DataFrame], factors: DataFrame,
-                       customers: DataFrame) -> DataFrame:
-    """Partners, prices and billed values beside the sales marts, by order
-    item, delivery item and invoice item.  ``silver`` holds the tables
-    item_partners, header_partners and pricing_conditions."""
-    orders = sales_values.valued_order_items(
-        t["vbak"], t["vbap"], silver["item_partners"], silver["header_partners"], silver["pricing_conditions"], customers
-    )
-    invoices = sales_values.valued_invoice_items(t["vbrk"], t["vbrp"], silver["pricing_conditions"], factors)
-    return wh.store(sales_values.partners_and_values(orders, t["likp"], t["lips"], invoices), "gold", "sales_partners_and_values")
-
-
 def build_procurement(wh: Warehouse, t: Mapping[str, DataFrame], factors: DataFrame,
                       params: RunParams) -> dict[str, DataFrame]:
     docs = wh.store(procurement.purchase_documents(t["ekko"], t["ekpo"], factors), "silver", "purchase_documents")
@@ -199,8 +182,7 @@ def refresh_models(spark: SparkSession, tables: Mapping[str, DataFrame], warehou
     md = build_master_data(wh, tables, vendor_addresses)
     fiscal_days = build_fiscal(wh, tables, params)
     sales_silver = build_sales_silver(wh, tables, cur["currency_factors"], params.corrected)
-    build_sales_marts(wh, tables, md, sales_silver["one_touch_orders"], params)
-    build_sales_values(wh, tables, sales_silver, cur["currency_factors"], md["customers"])
+    build_sales_marts(wh, sales_silver, md, params)
     proc = build_procurement(wh, tables, cur["currency_factors"], params)
     build_vendor_mart(wh, tables, md, proc["po_schedule_lines"], cur, fiscal_days, params)
     return wh.summary()

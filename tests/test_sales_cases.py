@@ -4,10 +4,12 @@ zero quantity and a material without text."""
 from __future__ import annotations
 
 import datetime as dt
+import re
+from decimal import Decimal
 
 import pytest
 
-from erpflow.operators import fulfilment, marts, quality, sales
+from erpflow.operators import fulfilment, marts, quality, sales, sales_values
 from tests.rows import D, frame, table
 
 CREATED = D(2024, 1, 1)
@@ -37,7 +39,7 @@ def docs(spark):
           ("8000000005", "0000000005", 0, D(2024, 1, 9)), ("8000000006", "0000000006", 10, D(2024, 1, 9))]
     likp = table(spark, "likp", [
         {"vbeln": d, "lfdat": DUE, "wadat": D(2024, 1, 3), "wadat_ist": D(2024, 1, 3), "podat": pod,
-         "potim": "10:00:00"} for d, _, _, pod in dl
+         "potim": "10:00:00", "waerk": "JPY"} for d, _, _, pod in dl
     ])
     lips = table(spark, "lips", [
         {"vbeln": d, "posnr": "000010", "vgbel": o, "vgpos": "000010", "lfimg": q, "netpr": 5, "netwr": 5 * q,
@@ -88,8 +90,8 @@ def test_backlog_and_corrected_cycle_time(docs):
 def _dims(spark):
     langs = ("E", "S")
     return {
-        "customers": frame(spark, "mandt string, kunnr string, name1 string, land1 string",
-                           [("100", "0000100001", "Buyer", "US")]),
+        "customers": frame(spark, "mandt string, kunnr string, name1 string, land1 string, ort01 string, post_code string",
+                           [("100", "0000100001", "Buyer", "US", "Springfield", "12345")]),
         "materials": frame(spark, "mandt string, matnr string, spras string, maktx string, spart string",
                            [("100", "M1", s, f"text {s}", "01") for s in langs]),
         "countries": frame(spark, "mandt string, land1 string, spras string, landx string",
@@ -105,16 +107,34 @@ def _dims(spark):
     }
 
 
-def test_marts(spark, docs):
+def _facts(spark, docs):
+    """Cleaned tables of the sales documents, without partners or prices, and hundredfold amounts in JPY."""
     vbak, vbap, vbep, likp, lips, vbrp = docs
-    one = sales.one_touch_orders(vbap, vbep, lips, vbrp)
-    dims = _dims(spark)
-    full = marts.sales_fulfilment(vbak, vbap, vbep, likp, lips, vbrp, one, dims)
+    factors = frame(spark, "currkey string, currfix decimal(7,4)", [("JPY", Decimal(100))])
+    konv = frame(spark, "mandt string, knumv string, kposn string, kschl string, krech string, koaid string, kinak string, kfkiv string, kwert decimal(15,2)", [])
+    vbpa = frame(spark, "mandt string, vbeln string, posnr string, parvw string, kunnr string", [])
+    pricing, kna1 = sales.pricing_conditions(konv), _dims(spark)["customers"]
+    partners = (sales.item_partners(vbpa, kna1), sales.header_partners(vbpa, kna1))
+    return {
+        "sales_orders": sales.sales_orders(vbak, vbap, sales.confirmed_quantities(vbep), *partners, pricing, factors),
+        "deliveries": sales.deliveries(likp, lips, factors),
+        "invoices": sales_values.valued_invoice_items(table(spark, "vbrk", []), vbrp, pricing, factors),
+        "one_touch_orders": sales.one_touch_orders(vbap, vbep, lips, vbrp),
+    }
+
+
+def test_marts(spark, docs):
+    facts, dims = _facts(spark, docs), _dims(spark)
+    full = marts.sales_fulfilment(facts, dims)
     rows = full.collect()
     split = [r for r in rows if r.salesdocument_vbeln == "0000000003"]
     assert len(split) == 8
     assert {r.fill_rate for r in split} == {60.0} and {r.back_order for r in split} == {"BackOrder"}
     assert {r.sales_order_quantity for r in split} == {80}
+    # Stored as 5.00 yen, the price is 500; values count once for each of two invoices, not for each text.
+    assert {(r.delivery_price, r.delivered_value, r.delivered_net_value) for r in split} == {(500, 2000, 4000), (500, 3000, 6000)}
+    assert {(r.delivered_value_as_stored, r.order_net_value, r.sales_order_value) for r in split} == {(20, 50, 200), (30, 50, 200)}
+    assert sum(r.first_text for r in split) == 4
     zero = [r for r in rows if r.salesdocument_vbeln == "0000000005"]
     assert {r.fill_rate for r in zero} == {0.0}
     orphan = [r for r in rows if r.salesdocument_vbeln == "0000000006"]
@@ -122,31 +142,27 @@ def test_marts(spark, docs):
     assert {r.total_orders for r in rows} == {6}
     report = {r.column_name: r.null_rows for r in quality.not_null_report(full, "t", marts.MART_KEY_COLUMNS).collect()}
     assert report["materialnumber"] == 1 and report["client_mandt"] == 0
-    local = marts.sales_fulfilment(vbak, vbap, vbep, likp, lips, vbrp, one, dims, languages=("E", "S")).collect()
+    local = marts.sales_fulfilment(facts, dims, languages=("E", "S")).collect()
     assert not [r for r in local if r.salesdocument_vbeln == "0000000006"]
     assert {r.fill_rate for r in local if r.salesdocument_vbeln == "0000000005"} == {None}
     assert {r.total_orders for r in local} == {5}
 
 
 def test_corrected_mart_totals_and_cycle_time(spark, docs):
-    vbak, vbap, vbep, likp, lips, vbrp = docs
-    one = sales.one_touch_orders(vbap, vbep, lips, vbrp)
-    rows = marts.sales_fulfilment(vbak, vbap, vbep, likp, lips, vbrp, one, _dims(spark), corrected=True).collect()
+    rows = marts.sales_fulfilment(_facts(spark, docs), _dims(spark), corrected=True).collect()
     split = [r for r in rows if r.salesdocument_vbeln == "0000000003"]
     assert {r.sales_order_quantity for r in split} == {10}
     clean = [r for r in rows if r.salesdocument_vbeln == "0000000001"]
     assert {r.order_cycle_time_days for r in clean} == {8}
 
 
-def test_mart_plan_has_no_tenant_window_or_product(spark, docs):
-    from tests.test_plans import assert_no_tenant_window, plan
-
-    vbak, vbap, vbep, likp, lips, vbrp = docs
-    one = sales.one_touch_orders(vbap, vbep, lips, vbrp)
-    from tests.test_plans import window_partitions
+def test_mart_plan_shuffles_no_joined_rows(spark, docs):
+    """Totals of items and deliveries reuse the partitioning by order item."""
+    from tests.test_plans import assert_no_tenant_window, plan, window_partitions
 
-    mart = marts.sales_fulfilment(vbak, vbap, vbep, likp, lips, vbrp, one, _dims(spark))
+    mart = marts.sales_fulfilment(_facts(spark, docs), _dims(spark))
     text = plan(mart)
     assert "CartesianProduct" not in text and "BatchEvalPython" not in text
     assert ["mandt", "vbeln", "posnr"] in window_partitions(mart)
     assert_no_tenant_window(mart)
+    assert not re.search(r"hashpartitioning\([^)]*delivery#", text)
