@@ -16,6 +16,7 @@ tspa, tspat, tvlst, tvfst, t024, t024e, t009, t009b, konv, vbpa).
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,9 @@ VENDOR_DIMENSIONS = (
 )
 
 
+STORED_AT_ONCE = 4
+
+
 class Warehouse:
     """Writes models under a root folder and reads them back."""
 
@@ -48,6 +52,14 @@ class Warehouse:
         self.built.append((layer, name))
         return write_model(df, self.root, layer, name)
 
+    def store_all(self, layer: str, models: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Store models that don't depend on each other, several at once: a small
+        table leaves most of a cluster idle."""
+        with ThreadPoolExecutor(STORED_AT_ONCE) as pool:
+            stored = list(pool.map(lambda name: write_model(models[name], self.root, layer, name), models))
+        self.built += [(layer, name) for name in models]
+        return dict(zip(models, stored))
+
     def read(self, layer: str, name: str) -> DataFrame:
         return read_model(self.spark, self.root, layer, name)
 
@@ -58,10 +70,8 @@ class Warehouse:
 
 
 def build_currency(wh: Warehouse, t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {
-        "currency_factors": wh.store(currency.currency_factors(t["tcurx"]), "silver", "currency_factors"),
-        "rate_intervals": wh.store(currency.rate_intervals(t["tcurr"]), "silver", "rate_intervals"),
-    }
+    models = {"currency_factors": currency.currency_factors(t["tcurx"]), "rate_intervals": currency.rate_intervals(t["tcurr"])}
+    return wh.store_all("silver", models)
 
 
 def build_master_data(wh: Warehouse, t: Mapping[str, DataFrame], vendor_addresses: DataFrame | None = None,
@@ -86,7 +96,7 @@ def build_master_data(wh: Warehouse, t: Mapping[str, DataFrame], vendor_addresse
         "billing_block_reasons": lambda: master_data.billing_block_reasons(t["tvfst"]),
     }
     wanted = names if names is not None else tuple(builders)
-    return {name: wh.store(builders[name](), "silver", name) for name in wanted}
+    return wh.store_all("silver", {name: builders[name]() for name in wanted})
 
 
 def build_fiscal(wh: Warehouse, t: Mapping[str, DataFrame], params: RunParams) -> DataFrame:
@@ -101,28 +111,21 @@ def build_fiscal(wh: Warehouse, t: Mapping[str, DataFrame], params: RunParams) -
 
 def build_sales_silver(wh: Warehouse, t: Mapping[str, DataFrame], factors: DataFrame,
                        corrected: bool = False) -> dict[str, DataFrame]:
-    pricing = wh.store(sales.pricing_conditions(t["konv"]), "silver", "pricing_conditions")
-    confirmed = wh.store(sales.confirmed_quantities(t["vbep"]), "silver", "confirmed_quantities")
-    ip = wh.store(sales.item_partners(t["vbpa"], t["kna1"]), "silver", "item_partners")
-    hp = wh.store(sales.header_partners(t["vbpa"], t["kna1"]), "silver", "header_partners")
-    out = {
-        "pricing_conditions": pricing,
-        "item_partners": ip,
-        "header_partners": hp,
-        "sales_orders": wh.store(
-            sales.sales_orders(t["vbak"], t["vbap"], confirmed, ip, hp, pricing, factors), "silver", "sales_orders"
-        ),
-        "deliveries": wh.store(sales.deliveries(t["likp"], t["lips"], factors), "silver", "deliveries"),
-        "billing": wh.store(
-            sales.billing(t["vbrk"], t["vbrp"], pricing, factors, corrected=corrected), "silver", "billing"
-        ),
-        "one_touch_orders": wh.store(
-            sales.one_touch_orders(t["vbap"], t["vbep"], t["lips"], t["vbrp"]), "silver", "one_touch_orders"
-        ),
-        # The marts keep invoice items whose header is missing, which the billing table drops.
-        "invoices": sales_values.valued_invoice_items(t["vbrk"], t["vbrp"], pricing, factors),
-    }
-    return out
+    parts = wh.store_all("silver", {
+        "pricing_conditions": sales.pricing_conditions(t["konv"]),
+        "confirmed_quantities": sales.confirmed_quantities(t["vbep"]),
+        "item_partners": sales.item_partners(t["vbpa"], t["kna1"]),
+        "header_partners": sales.header_partners(t["vbpa"], t["kna1"]),
+    })
+    pricing, confirmed, *partners = parts.values()
+    documents = wh.store_all("silver", {
+        "sales_orders": sales.sales_orders(t["vbak"], t["vbap"], confirmed, *partners, pricing, factors),
+        "deliveries": sales.deliveries(t["likp"], t["lips"], factors),
+        "billing": sales.billing(t["vbrk"], t["vbrp"], pricing, factors, corrected=corrected),
+        "one_touch_orders": sales.one_touch_orders(t["vbap"], t["vbep"], t["lips"], t["vbrp"]),
+    })
+    # The marts keep invoice items whose header is missing, which the billing table drops.
+    return {**parts, **documents, "invoices": sales_values.valued_invoice_items(t["vbrk"], t["vbrp"], pricing, factors)}
 
 
 SALES_MARTS = ("sales_fulfilment_mart", "sales_fulfilment_mart_localized")
@@ -145,15 +148,14 @@ def build_sales_marts(wh: Warehouse, silver: Mapping[str, DataFrame], md: Mappin
 
 def build_procurement(wh: Warehouse, t: Mapping[str, DataFrame], factors: DataFrame,
                       params: RunParams) -> dict[str, DataFrame]:
-    docs = wh.store(procurement.purchase_documents(t["ekko"], t["ekpo"], factors), "silver", "purchase_documents")
-    hist = wh.store(procurement.purchase_history(t["ekbe"], factors), "silver", "purchase_history")
-    sched = wh.store(procurement.po_schedule(t["eket"]), "gold", "po_schedule_mart")
-    lines = wh.store(procurement.po_schedule_lines(t["ekko"], t["ekpo"], t["eket"]), "silver", "po_schedule_lines")
-    receipts = wh.store(
-        procurement.goods_receipts(lines, t["ekbe"], corrected=params.corrected), "silver", "goods_receipts"
-    )
-    return {"purchase_documents": docs, "purchase_history": hist, "po_schedule_mart": sched,
-            "po_schedule_lines": lines, "goods_receipts": receipts}
+    wh.store_all("gold", {"po_schedule_mart": procurement.po_schedule(t["eket"])})
+    docs = wh.store_all("silver", {
+        "purchase_documents": procurement.purchase_documents(t["ekko"], t["ekpo"], factors),
+        "purchase_history": procurement.purchase_history(t["ekbe"], factors),
+        "po_schedule_lines": procurement.po_schedule_lines(t["ekko"], t["ekpo"], t["eket"]),
+    })
+    receipts = procurement.goods_receipts(docs["po_schedule_lines"], t["ekbe"], corrected=params.corrected)
+    return {**docs, "goods_receipts": wh.store(receipts, "silver", "goods_receipts")}
 
 
 def build_vendor_mart(wh: Warehouse, t: Mapping[str, DataFrame], md: Mapping[str, DataFrame],
