@@ -101,9 +101,13 @@ def telling_terms(parts: list[Part]) -> np.ndarray:
 
 def _known(block: TextBlock, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the block's words that are terms, and which."""
-    at = np.minimum(np.searchsorted(terms, block.hash), len(terms) - 1)
-    words = np.flatnonzero(terms[at] == block.hash)
-    return words, at[words]
+    # Few words share their last bits with a term: only these are looked up.
+    low = np.zeros(1 << 16, dtype=bool)
+    low[terms & np.uint64(0xFFFF)] = True
+    words = np.flatnonzero(low[block.hash & np.uint64(0xFFFF)])
+    at = np.minimum(np.searchsorted(terms, block.hash[words]), len(terms) - 1)
+    found = terms[at] == block.hash[words]
+    return words[found], at[found]
 
 
 def _steps(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -242,12 +246,18 @@ def _leaks_of_block(block: TextBlock, space: LatentSpace, parts: list[Part], dir
     reach = np.minimum(np.arange(steps) + WINDOW_STEPS, last)
     sums = np.concatenate([[0], np.cumsum(mass)])
     windows = np.flatnonzero(sums[reach] > sums[:steps])
+    # Sums of 2 steps, then of 4: no step of the next row counts.
+    width = 1
+    while width < WINDOW_STEPS:
+        latent[:steps][np.arange(steps) + width < last] += latent[width : steps + width][np.arange(steps) + width < last]
+        width *= 2
     out: dict[tuple[int, int], float] = {}
     for begin in range(0, len(windows), 8192):
         own = windows[begin : begin + 8192]
-        vectors = sum(latent[own + j] * (own + j < last[own])[:, None] for j in range(WINDOW_STEPS))
-        cosines = vectors @ directions.T / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-        for w, p in zip(*np.nonzero(cosines >= MIN_COSINE)):
+        vectors = latent[own]
+        needed = MIN_COSINE * np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-9)
+        close = np.flatnonzero(vectors @ directions.T >= needed[:, None])
+        for w, p in zip(*np.divmod(close, len(parts))):
             row, part = int(row_of[own[w]]), parts[p]
             if out.get((row, part.item), 0) >= COPY_SHARE:
                 continue
