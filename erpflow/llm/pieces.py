@@ -36,6 +36,7 @@ SPACE = "▁"
 NO_PIECE = "\uf8ff"
 #: Units of the dictionary that is solved as a relation.
 DICTIONARY_UNITS = 200_000
+#: Bytes of its longest ones; text without spaces makes longer units, which are solved whole where they are.
 LONGEST_UNIT = 48
 #: Score of a character that only byte pieces can write.
 BYTES_SCORE = -100.0
@@ -59,6 +60,8 @@ class Vocabulary:
 def load_vocabulary(path: str) -> Vocabulary:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     ids, scores, contents, first_byte = {}, {}, [], None
+    own = [model.get_score(i) for i in range(model.get_piece_size())]
+    ranks = all(score.is_integer() for score in own)
     for i in range(model.get_piece_size()):
         piece = model.id_to_piece(i)
         if model.is_byte(i):
@@ -67,7 +70,7 @@ def load_vocabulary(path: str) -> Vocabulary:
         elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
             contents.append(b"")
         else:
-            ids[piece], scores[piece] = i, -float(np.log(i + 1.0))
+            ids[piece], scores[piece] = i, -float(np.log(i + 1.0)) if ranks else own[i]
             contents.append(piece.replace(SPACE, " ").encode())
     return Vocabulary(ids, scores, first_byte, contents)
 
@@ -113,13 +116,6 @@ def find_units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     start[1:] &= ~attached[:-1] | row_start[1:]
     start[n] = True
     at = np.flatnonzero(start)
-    long = np.flatnonzero(np.diff(at) > LONGEST_UNIT)
-    if len(long):
-        lead = np.append((data & 0xC0) != 0x80, True)
-        cuts = np.concatenate([np.arange(at[i] + LONGEST_UNIT, at[i + 1], LONGEST_UNIT) for i in long])
-        while not lead[cuts].all():
-            cuts = cuts + ~lead[cuts]
-        at = np.union1d(at, cuts)
     return at, np.searchsorted(at, offsets)
 
 
@@ -128,9 +124,10 @@ def _unit_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, int] = {}
         for _, data, offsets in text_slices(batch.column(0)):
             at, _ = find_units(data, offsets)
-            _, first, count = np.unique(span_hashes(data, at[:-1], at[1:], CASED), return_index=True, return_counts=True)
+            short = np.flatnonzero(np.diff(at) <= LONGEST_UNIT)
+            _, first, count = np.unique(span_hashes(data, at[short], at[short + 1], CASED), return_index=True, return_counts=True)
             raw = data.tobytes()
-            for i, c in zip(first.tolist(), count.tolist()):
+            for i, c in zip(short[first].tolist(), count.tolist()):
                 unit = raw[at[i] : at[i + 1]].decode("utf-8", "replace")
                 counts[unit] = counts.get(unit, 0) + c
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["unit", "count"])
@@ -204,8 +201,7 @@ def _encoded(vocabulary_sent, dictionary_sent):
         vocabulary, known = vocabulary_sent.value, dictionary_sent.value
         longest = vocabulary.longest
         for batch in batches:
-            pieces, lengths = [], []
-            for _, data, offsets in text_slices(batch.column("text")):
+            for row, data, offsets in text_slices(batch.column("text")):
                 at, bounds = find_units(data, offsets)
                 hashes = span_hashes(data, at[:-1], at[1:], CASED)
                 where = np.minimum(np.searchsorted(known.hashes, hashes), max(0, len(known.hashes) - 1))
@@ -219,26 +215,33 @@ def _encoded(vocabulary_sent, dictionary_sent):
                 size = (known.bounds[where + 1] if len(known.hashes) else begin) - begin
                 begin[missing], size[missing] = extra[inverse], np.diff(extra)[inverse]
                 ends = np.concatenate([[0], np.cumsum(size)])
-                pieces.append(table[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], size)])
-                lengths.append(np.diff(ends[bounds]))
-            sizes = np.concatenate([[0], *lengths])
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes).astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.int32), *pieces])))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in batch.schema.names if c != "text"), lists], [*(c for c in batch.schema.names if c != "text"), "pieces"])
+                pieces = table[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], size)]
+                lists = pa.ListArray.from_arrays(pa.array(ends[bounds].astype(np.int32)), pa.array(pieces))
+                others = [c for c in batch.schema.names if c != "text"]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(row, len(lists)) for c in others), lists], [*others, "pieces"])
 
     return run
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, id_col: str = "doc_id", text_col: str = "text", dictionary_units: int = DICTIONARY_UNITS) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, id_col: str = "doc_id", text_col: str = "text", dictionary_units: int = DICTIONARY_UNITS, decoded: bool = False) -> DataFrame:
     """Piece ids of every text: the id column and ``pieces`` (array of int).
 
+    With ``decoded``, the text that they stand for follows, made in the same
+    pass: two passes in a row would keep two Python workers for each core.
+
     A null or empty text has no pieces.  Repeated rows stay; other columns are
     ignored.
     """
     context = docs.sparkSession.sparkContext
     dictionary = build_dictionary(docs.select(F.col(text_col).alias("text")), vocabulary, size=dictionary_units)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    run = _encoded(context.broadcast(vocabulary), context.broadcast(dictionary))
-    return rows.mapInArrow(run, "id long, pieces array<int>").withColumnRenamed("id", id_col)
+    sent = context.broadcast(vocabulary)
+    encode, decode = _encoded(sent, context.broadcast(dictionary)), _decoded(sent)
+    if decoded:
+        pieces = rows.mapInArrow(lambda batches: decode(encode(batches)), "id long, pieces array<int>, decoded string")
+    else:
+        pieces = rows.mapInArrow(encode, "id long, pieces array<int>")
+    return pieces.withColumnRenamed("id", id_col)
 
 
 def _decoded(vocabulary_sent):
@@ -277,5 +280,4 @@ def default_vocabulary() -> Vocabulary:
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pieces of every document, and its text decoded from them."""
-    vocabulary = default_vocabulary()
-    return decode_pieces(encode_texts(spark.read.parquet(f"{source_dir}/documents.parquet"), vocabulary), vocabulary)
+    return encode_texts(spark.read.parquet(f"{source_dir}/documents.parquet"), default_vocabulary(), decoded=True)

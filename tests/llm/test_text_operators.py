@@ -116,6 +116,22 @@ def test_pieces_give_back_the_text(spark):
     assert [decoded[i] for i in range(len(texts))] == [t or "" for t in texts]
 
 
+def test_runs_without_spaces_are_solved_whole(spark):
+    """The score of 200 Chinese characters against a plain search over all cuts."""
+    vocabulary = pieces.default_vocabulary()
+    text = "".join(np.random.default_rng(2).choice(list("中国人民大学生活动中心上海市中国家在不是有我他这年月日第一二三"), 200))
+    (row,) = pieces.encode_texts(documents(spark, [text]), vocabulary, decoded=True).collect()
+    assert row.decoded == text
+    scores = {i: vocabulary.scores[p] for p, i in vocabulary.ids.items()}
+    # A character without a piece of its own is written as three bytes.
+    written = sum(scores.get(i, pieces.BYTES_SCORE / 3) for i in row.pieces)
+    best = [0.0]
+    for end in range(1, len(text) + 1):
+        cuts = [best[s] + vocabulary.scores[text[s:end]] for s in range(max(0, end - vocabulary.longest), end) if text[s:end] in vocabulary.scores]
+        best.append(max([*cuts, best[end - 1] + pieces.BYTES_SCORE if text[end - 1] not in vocabulary.scores else -math.inf]))
+    assert written == pytest.approx(best[-1])
+
+
 def test_relational_paths_are_the_best_ones(spark):
     vocabulary = pieces.default_vocabulary()
     units = [" the", " bridge", "...", "é▁x", " wörter", "\n"]
