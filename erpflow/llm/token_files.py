@@ -17,8 +17,10 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +46,10 @@ BITS = np.array([60, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 #: Unicode white space.  A word is encoded together with the white space before it.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 WORDS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-#: Words whose ids a task remembers before it starts over.
-REMEMBERED_WORDS = 600_000
+SPACED_WORD = re.compile(f"[{WHITE}]+[^{WHITE}]+")
+#: Words whose ids a Python worker remembers before it starts over.
+REMEMBERED_WORDS = 1_000_000
+TEXTS_AT_ONCE = 128
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,7 +68,10 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         while reach < COUNTS[choice]:
             np.maximum(most, bits[:, reach : reach + BLOCK_IDS], out=most)
             reach += 1
-        np.copyto(selector, np.uint8(choice), where=most <= BITS[choice])
+        fits = most <= BITS[choice]
+        if not fits.any():
+            break
+        selector[fits] = choice
 
     starts = np.zeros((blocks, BLOCK_IDS), bool)
     lengths = np.minimum(BLOCK_IDS, len(ids) - BLOCK_IDS * np.arange(blocks))
@@ -77,10 +84,13 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     block, place = np.nonzero(starts)
     chosen = selector[block, place]
     words = chosen.astype(np.uint64) << np.uint64(60)
+    values, first = padded.reshape(-1), block * padded.shape[1] + place
     for choice in np.unique(chosen[chosen > 0]):
         own = np.flatnonzero(chosen == choice)
+        packed = words[own]
         for i in range(COUNTS[choice]):
-            words[own] |= padded[block[own], place[own] + i] << np.uint64(i * BITS[choice])
+            packed |= values[first[own] + i] << np.uint64(i * BITS[choice])
+        words[own] = packed
     escaped = np.flatnonzero(chosen == 0)
     words[escaped] = np.arange(len(escaped), dtype=np.uint64)
     return words, np.searchsorted(block, np.arange(blocks)).astype(np.uint64), padded[block[escaped], place[escaped]]
@@ -149,20 +159,43 @@ class WordIds(dict):
     """The ids of a word, as little-endian 32-bit integers, by the word.
 
     The vocabulary's own splitting rule never joins a word to white space after
-    it, so a text's ids are those of its words in a row.
+    it, so a text's ids are those of its words in a row.  For the same reason,
+    new words are encoded many at once, one after the other, and told apart by
+    the bytes that each id stands for.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        # A byte-level piece has one character for each of its bytes.
+        self.sizes = np.array([len(self.tokenizer.id_to_token(i)) for i in range(self.tokenizer.get_vocab_size())])
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
         ids = self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         return ids
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, WORDS.findall(text)))
+    def learn(self, words: Iterable[str]) -> None:
+        """Encode the words that are new; others that don't begin with white space wait until they are needed."""
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        new = [w for w in set(words) if w not in self and SPACED_WORD.fullmatch(w)]
+        for i in range(0, len(new), 512):
+            part = new[i : i + 512]
+            (joined,) = self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)
+            ids = np.array(joined.ids, "<u4")
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in part]), "right") * 4
+            data = ids.tobytes()
+            self.update(zip(part, (data[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        words = [WORDS.findall(text) for text in texts]
+        self.learn(chain.from_iterable(words))
+        return [b"".join(map(self.__getitem__, own)) for own in words]
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """What earlier tasks of the same worker remember, too."""
+    return WordIds(path)
 
 
 def _location(uri: str) -> tuple[fs.FileSystem, str]:
@@ -175,7 +208,7 @@ def _write_file(folder: str, tokenizer: str, end_id: int):
     """Write a partition's texts as one file; only files named in the output count."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordIds(tokenizer), np.array([end_id], "<u4").tobytes()
+        words, end = word_ids(tokenizer), np.array([end_id], "<u4").tobytes()
         part = TaskContext.get().partitionId()
         system, root = _location(folder)
         system.create_dir(root, recursive=True)
@@ -189,10 +222,10 @@ def _write_file(folder: str, tokenizer: str, end_id: int):
                 keys.clear()
                 texts.clear()
 
-            for batch in batches:
-                for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for rows in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
+                for key, ids in zip(rows.column(0).to_pylist(), words.encode([t or "" for t in rows.column(1).to_pylist()])):
                     keys.append(key)
-                    texts.append(words.encode(text.as_py() or "") + end)
+                    texts.append(ids + end)
                     documents, waiting = documents + 1, waiting + len(texts[-1]) // 4
                     if waiting >= SECTION_IDS:
                         total, waiting = total + waiting, 0

@@ -52,9 +52,11 @@ def test_word_by_word_ids_are_those_of_the_text(tokenizer):
     words = token_files.WordIds(VOCABULARY)
     parts = ["a", "bc", "1", "!", "'", "'s", "'ll", " ", "  ", "\n", "\t", "\r", "\x0b", "\x1c", "\x1f", "\x85", "\xa0", " ", "　", "​", "é", "中文", "🙂", "<|endoftext|>"]
     random.seed(3)
-    for _ in range(5000):
-        text = "".join(random.choices(parts, k=random.randint(0, 9)))
-        assert np.frombuffer(words.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    texts = ["".join(random.choices(parts, k=random.randint(0, 9))) for _ in range(5000)]
+    for begin in range(0, len(texts), 50):
+        some = texts[begin : begin + 50]
+        for text, ids in zip(some, words.encode(some)):
+            assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_documents_read_back_in_order(spark, tokenizer):
