@@ -6,7 +6,8 @@ shingles reaches a threshold; groups are the connected components.
 1. One pass over the texts gives each document the size and signature of its
    shingle set, a HyperMinHash sketch, and one key for each band of sketch
    registers.  Documents with equal sets form a class, which only its smallest
-   id represents from here on.
+   id represents from here on.  A parity mark notes which of 1,024 shares of all
+   shingles hold an odd number of the document's own.
 2. In every bucket of documents with an equal band, each one is paired with
    one pivot: the member that shares most of its bands with many others.  In a
    large group of edited copies that is the text closest to the original, so
@@ -19,16 +20,23 @@ shingles reaches a threshold; groups are the connected components.
    pairs is left.  Members of the same group are never paired, so the result is
    that of all pairs in all buckets.
 
+The marks keep these later rounds small.  Two sets differ in at least as many
+shingles as their marks do in bits, and sets that reach the threshold differ in
+few.  A pair whose marks differ in more bits can't be linked and is never made,
+which leaves few pairs even among thousands of copies just too different to link.
+
 A pair at the threshold shares no band with a probability of 4 in 100,000.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpflow.llm import sketches
@@ -40,7 +48,11 @@ BAND_ROWS = 8
 #: Standard deviations by which an estimate may stay below the threshold.
 ESTIMATE_MARGIN = 4.5
 #: Pivots of a bucket in the second round, and the factor by which they grow from then on.
-MORE_PIVOTS = 16
+MORE_PIVOTS = 64
+#: Members of a bucket that one task compares with its pivots.
+PART_MEMBERS = 4096
+#: 64-bit words of a parity mark.
+MARK_WORDS = 16
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -51,16 +63,24 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield np.unique(hashes[bounds[i] : bounds[i + 1]])
 
 
+def parity_mark(shingle_set: np.ndarray) -> np.ndarray:
+    """Bit ``b`` tells whether the set holds an odd number of hashes that end in ``b``."""
+    ends = (shingle_set & np.uint64(64 * MARK_WORDS - 1)).astype(np.int64)
+    odd = np.bincount(ends, minlength=64 * MARK_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sketch_batches(words: int, bands: int, rows: int):
     columns = sketches.band_columns(bands, rows)
     factors = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)).reshape(bands, rows) | np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, signatures, registers, keys = [], [], [], []
+            sizes, signatures, registers, keys, marks = [], [], [], [], []
             for own in shingle_sets(batch.column(1), words):
                 sizes.append(len(own))
                 signatures.append((own.sum(dtype=np.uint64), mix(own).sum(dtype=np.uint64)))
+                marks.append(parity_mark(own))
                 if len(own):
                     sketch = sketches.sketch(own)
                     registers.append(sketch.tobytes())
@@ -79,8 +99,9 @@ def _sketch_batches(words: int, bands: int, rows: int):
                     pa.array(signature[:, 1].copy()),
                     pa.array(registers, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
+                    pa.array(marks, pa.list_(pa.int64())),
                 ],
-                ["id", "n_shingles", "sig_a", "sig_b", "registers", "bands"],
+                ["id", "n_shingles", "sig_a", "sig_b", "registers", "bands", "mark"],
             )
 
     return run
@@ -120,7 +141,7 @@ def _similar_pairs(words: int, percent: int):
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
-    """(``band``, ``id``, ``n_shingles``, ``component``, ``pivot``): members of all
+    """(``band``, ``parts``, ``id``, ``n_shingles``, ``component``, ``pivot``): members of all
     buckets with several documents, each a group of its own, and one pivot each."""
     keys = members.select("id", "n_shingles", F.explode("bands").alias("band"))
     crowded = keys.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
@@ -128,33 +149,62 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     central = shared.groupBy("id").agg(F.sum(F.round(F.log2("size") * 1000).cast("long")).alias("central"))
     ranked = stored(shared.join(central, "id"), "ranked-bands")
     first = ranked.groupBy("band").agg((-F.max(F.struct("central", (-F.col("id")).alias("minus_id")))["minus_id"]).alias("first"))
-    return ranked.join(stored(first, "pivots"), "band").select("band", "id", "n_shingles", F.col("id").alias("component"), (F.col("id") == F.col("first")).alias("pivot"))
+    pivot = (F.col("id") == F.col("first")).alias("pivot")
+    return ranked.join(stored(first, "pivots"), "band").select("band", _parts("size"), "id", "n_shingles", F.col("id").alias("component"), pivot)
+
+
+def _parts(size: str) -> Column:
+    return F.ceil(F.col(size) / PART_MEMBERS).alias("parts")
 
 
-def open_buckets(buckets: DataFrame, groups: DataFrame, pivots: int) -> DataFrame:
+def open_buckets(buckets: DataFrame, groups: DataFrame, marks: DataFrame, pivots: int) -> DataFrame:
     """What is left of ``buckets`` without their pivots, where it is of several groups.
 
     About ``pivots`` members outside a bucket's largest group are its new
-    pivots, or all of them if there are no more than that.
+    pivots, or all of them if there are no more than that.  Each member gets
+    the words of its parity mark as columns.
     """
-    rest = buckets.where(~F.col("pivot")).drop("component").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    rest = stored(rest.select("band", "id", "n_shingles", F.coalesce("component", "id").alias("component")), "rest")
+    rest = buckets.where(~F.col("pivot")).join(groups.select(F.col("node").alias("id"), F.col("component").alias("found")), "id", "left")
+    rest = stored(rest.select("band", "id", "n_shingles", F.coalesce("found", "id").alias("component")), "rest")
     sizes = rest.groupBy("band", "component").agg(F.count("*").alias("size"))
     mixed = sizes.groupBy("band").agg(F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("size")).where("largest.size < size")
-    mixed = mixed.select("band", F.col("largest.component").alias("largest"), (F.col("size") - F.col("largest.size")).alias("others"))
+    mixed = mixed.select("band", _parts("size"), F.col("largest.component").alias("largest"), (F.col("size") - F.col("largest.size")).alias("others"))
     chosen = (F.col("component") != F.col("largest")) & (F.pmod(F.xxhash64("id", "band"), F.col("others")) < pivots)
-    return rest.join(mixed, "band").select("band", "id", "n_shingles", "component", chosen.alias("pivot"))
+    found = rest.join(mixed, "band").select("band", "parts", "id", "n_shingles", "component", chosen.alias("pivot"))
+    return found.join(marks, "id")
 
 
 def candidate_pairs(buckets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a``: member, ``b``: pivot) of different groups in a common bucket."""
-    pivots = buckets.where("pivot").select("band", F.col("id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("group_b"))
+    """Pairs (``a``: member, ``b``: pivot) of different groups in a common bucket.
+
+    Where the buckets carry parity marks, pairs that these rule out are left
+    out.  The members of a large bucket are dealt to several parts, each of
+    which meets all pivots.
+    """
+    marks = [c for c in buckets.columns if c.startswith("mark_")]
+    pivots = buckets.where("pivot").select(
+        "band", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("id").alias("b"),
+        F.col("n_shingles").alias("n_b"), F.col("component").alias("group_b"), *[F.col(c).alias(f"{c}_b") for c in marks],
+    )
+    members = buckets.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
     fits = F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * percent
     once = ~F.col("pivot") | (F.col("id") > F.col("b"))
-    pairs = buckets.join(stored(pivots, "pivots"), "band").where(fits & once & (F.col("component") != F.col("group_b")))
+    near = F.lit(True)
+    if marks:
+        differing = reduce(add, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_b"))) for c in marks])
+        near = differing * (100 + percent) <= (F.col("n_shingles") + F.col("n_b")) * (100 - percent)
+    pairs = members.join(stored(pivots, "pivots"), ["band", "part"]).where(fits & once & (F.col("component") != F.col("group_b")) & near)
     return pairs.select(F.col("id").alias("a"), "b").distinct()
 
 
+def linked_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The ``pairs`` that reach the threshold on the full shingle sets of their ``texts``."""
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    needed = stored(texts.join(paired, "id", "left_semi").dropDuplicates(), "paired-texts")
+    text_a, text_b = (needed.toDF(x, f"text_{x}") for x in "ab")
+    return pairs.join(text_a, "a").join(text_b, "b").mapInArrow(_similar_pairs(words, percent), "a long, b long")
+
+
 def near_duplicate_groups(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -170,23 +220,26 @@ def near_duplicate_groups(
     null ``component_id``.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    schema = "id long, n_shingles long, sig_a long, sig_b long, registers binary, bands array<long>"
+    schema = "id long, n_shingles long, sig_a long, sig_b long, registers binary, bands array<long>, mark array<long>"
     sets = stored(texts.mapInArrow(_sketch_batches(words, BANDS, BAND_ROWS), schema), "sketches")
     filled = sets.where("n_shingles > 0 and id is not null")
     classes = stored(filled.groupBy("sig_a", "sig_b").agg(F.min("id").alias("first")), "classes")
-    members = filled.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
+    members = filled.join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id", "sig_a", "sig_b"])
 
     sketched = members.select("id", "n_shingles", "registers")
     a, b = (sketched.toDF(x, f"n_{x}", f"regs_{x}") for x in "ab")
-    text_a, text_b = (texts.toDF(x, f"text_{x}") for x in "ab")
+    marks = members.select("id", *[F.col("mark")[i].alias(f"mark_{i}") for i in range(MARK_WORDS)])
     groups = None
     buckets, pivots = stored(shared_buckets(members), "buckets"), MORE_PIVOTS
     while groups is None or not buckets.isEmpty():
         pairs = stored(candidate_pairs(buckets, percent), "pairs")
         likely = stored(pairs.join(a, "a").join(b, "b").mapInArrow(_likely_pairs(percent), "a long, b long"), "likely-pairs")
-        links = likely.join(text_a, "a").join(text_b, "b").mapInArrow(_similar_pairs(words, percent), "a long, b long")
-        groups = stored(connected_components(links if groups is None else links.union(groups)), "groups")
-        buckets = stored(open_buckets(buckets, groups, pivots), "buckets")
+        links = stored(linked_pairs(likely, texts, words, percent), "similar-pairs")
+        if groups is None:
+            groups = stored(connected_components(links), "groups")
+        elif not links.isEmpty():
+            groups = stored(connected_components(links.union(groups)), "groups")
+        buckets = stored(open_buckets(buckets, groups, marks, pivots), "buckets")
         pivots *= MORE_PIVOTS
 
     result = (

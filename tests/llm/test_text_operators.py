@@ -72,6 +72,44 @@ def test_chains_of_edited_copies_stay_together(spark):
     assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(group))
 
 
+def test_parity_marks_never_exceed_the_differences():
+    rng = np.random.default_rng(8)
+    for common, own in ((0, 1), (50, 3), (400, 90), (3000, 2000)):
+        hashes = rng.integers(0, 2**64, common + 2 * own, dtype=np.uint64)
+        a, b = hashes[: common + own], np.delete(hashes, slice(common, common + own))
+        differing = near_duplicates.parity_mark(a) ^ near_duplicates.parity_mark(b)
+        bits = int(np.unpackbits(differing.view(np.uint8)).sum())
+        assert bits <= 2 * own and (bits - 2 * own) % 2 == 0
+        assert own > 90 or bits > own
+
+
+def test_unlinked_copies_make_pairs_in_proportion(spark, monkeypatch):
+    made = []
+    candidates = near_duplicates.candidate_pairs
+    monkeypatch.setattr(near_duplicates, "candidate_pairs", lambda *given: made.append(candidates(*given)) or made[-1])
+    rng = np.random.default_rng(6)
+    text = " ".join(f"w{x}" for x in rng.integers(0, 5000, 300))
+    # Made-up copies: close to the text, but each pair just too different to be linked.
+    texts = [edited(text, *rng.choice(300, 7, replace=False)) for _ in range(300)]
+    counts = []
+    for n in (150, 300):
+        made.clear()
+        rows = near_duplicates.near_duplicate_groups(documents(spark, texts[:n]), percent=85).collect()
+        assert sum(r.kept for r in rows) > 0.9 * n
+        counts.append(sum(pairs.count() for pairs in made))
+    assert counts[1] < 3 * counts[0] and counts[1] < 300 * 32
+
+
+def test_repeated_rows_count_once(spark):
+    rng = np.random.default_rng(7)
+    base = " ".join(f"w{x}" for x in rng.integers(0, 5000, 2000))
+    docs = documents(spark, [base, edited(base, 900), "apart from the other two texts"])
+    once = near_duplicates.near_duplicate_groups(docs).collect()
+    often = near_duplicates.near_duplicate_groups(docs.union(docs).union(docs)).collect()
+    assert sorted(often) == sorted(once * 3)
+    assert [r.component_id for r in sorted(once)] == [0, 0, 2]
+
+
 def test_boilerplate_lines_go_and_pages_stay(spark):
     texts = [f"menu\nown line {i}\n\n menu " for i in range(20)] + ["copied page\nwith two lines"] * 20 + [None, ""]
     out = {r.doc_id: r for r in line_frequency.drop_boilerplate_lines(documents(spark, texts)).collect()}
