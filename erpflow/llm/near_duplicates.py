@@ -199,7 +199,7 @@ def candidate_pairs(buckets: DataFrame, percent: int) -> DataFrame:
 
 def linked_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The ``pairs`` that reach the threshold on the full shingle sets of their ``texts``."""
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
     needed = stored(texts.join(paired, "id", "left_semi").dropDuplicates(), "paired-texts")
     text_a, text_b = (needed.toDF(x, f"text_{x}") for x in "ab")
     return pairs.join(text_a, "a").join(text_b, "b").mapInArrow(_similar_pairs(words, percent), "a long, b long")
@@ -221,10 +221,12 @@ def near_duplicate_groups(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = "id long, n_shingles long, sig_a long, sig_b long, registers binary, bands array<long>, mark array<long>"
-    sets = stored(texts.mapInArrow(_sketch_batches(words, BANDS, BAND_ROWS), schema), "sketches")
+    sketches_of_rows = texts.mapInArrow(_sketch_batches(words, BANDS, BAND_ROWS), schema)
+    sets = stored(sketches_of_rows.withColumn("row", F.monotonically_increasing_id()), "sketches")
     filled = sets.where("n_shingles > 0 and id is not null")
-    classes = stored(filled.groupBy("sig_a", "sig_b").agg(F.min("id").alias("first")), "classes")
-    members = filled.join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id", "sig_a", "sig_b"])
+    lowest = filled.groupBy("sig_a", "sig_b").agg(F.min(F.struct("id", "row")).alias("lowest"))
+    classes = stored(lowest.select("sig_a", "sig_b", F.col("lowest.id").alias("first"), "lowest.row"), "classes")
+    members = filled.join(classes.select("row"), "row", "left_semi")
 
     sketched = members.select("id", "n_shingles", "registers")
     a, b = (sketched.toDF(x, f"n_{x}", f"regs_{x}") for x in "ab")
@@ -244,7 +246,7 @@ def near_duplicate_groups(
 
     result = (
         sets.select("id", "n_shingles", "sig_a", "sig_b")
-        .join(classes, ["sig_a", "sig_b"], "left")
+        .join(classes.drop("row"), ["sig_a", "sig_b"], "left")
         .join(groups, F.col("first") == F.col("node"), "left")
         .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.coalesce("component", "first")).otherwise(F.col("id")))
     )
