@@ -101,27 +101,41 @@ def sales_orders(
     Pricing is looked up by the header's pricing document and the item
     number zero-padded to six digits.  Item partners do not fall back to the
     header's.
+
+    Lookups are joined among themselves first, while their rows are narrow:
+    the wide item rows move once to meet what belongs to the item, and once to
+    meet their header.
     """
     from erpflow.operators.currency import scale_amounts
 
-    orders = header_item(vbak, vbap, ("mandt", "vbeln"))
-    orders = scale_amounts(orders, factors, "waerk_hdr", ["netwr_hdr"])
-    orders = scale_amounts(orders, factors, "waerk", ["wavwr", "mwsbp"])
-    orders = orders.join(confirmed.drop("lines"), list(ITEM_KEY), "left")
     ip = items_partners.withColumnsRenamed({c: f"item_{c}" for c in items_partners.columns if c not in ITEM_KEY})
     hp = headers_partners.withColumnsRenamed(
         {c: f"header_{c}" for c in headers_partners.columns if c not in ("mandt", "vbeln")}
     )
-    orders = orders.join(ip, list(ITEM_KEY), "left").join(hp, ["mandt", "vbeln"], "left")
-    pr = pricing.withColumnsRenamed({"mandt": "__p_mandt", "knumv": "__p_knumv", "kposn": "__p_kposn"})
-    cond = (
-        (F.col("mandt") == F.col("__p_mandt"))
-        & (F.col("knumv") == F.col("__p_knumv"))
-        & (F.lpad(F.col("posnr"), 6, "0") == F.col("__p_kposn"))
-    )
-    orders = orders.join(pr, cond, "left").drop("__p_mandt", "__p_knumv", "__p_kposn")
+    header = scale_amounts(vbak, factors, "waerk", ["netwr"]).join(hp, ["mandt", "vbeln"], "left")
+    items = scale_amounts(vbap, factors, "waerk", ["wavwr", "mwsbp"])
+    items = items.join(confirmed.drop("lines"), list(ITEM_KEY), "left").join(ip, list(ITEM_KEY), "left")
+    items = items.join(_item_prices(vbak, vbap, pricing), list(ITEM_KEY), "left")
+    orders = header_item(header, items, ("mandt", "vbeln"))
+    # An order has one pricing document; copies of its header may name others.
+    own = F.filter("__prices", lambda price: price["__document"] == F.col("knumv"))
+    orders = orders.select("*", F.inline_outer(own)).drop("__prices", "__document")
     orders = with_date_parts(orders, "erdat_hdr", ("year", "month", "week", "day"), prefix="created")
-    return orders.withColumn("line_value", F.col("netpr") * F.col("kwmeng"))
+    orders = orders.withColumn("line_value", F.col("netpr") * F.col("kwmeng"))
+    looked_up = [c for c in (*confirmed.columns, *ip.columns, *hp.columns) if c not in (*ITEM_KEY, "lines")]
+    last = [*looked_up, *orders.columns[orders.columns.index(hp.columns[-1]) + 1 :]]
+    return orders.select(*ITEM_KEY, *[c for c in orders.columns if c not in (*ITEM_KEY, *last)], *last)
+
+
+def _item_prices(vbak: DataFrame, vbap: DataFrame, pricing: DataFrame) -> DataFrame:
+    """The condition sums of each order item as a list ``__prices``, with the
+    pricing document of each."""
+    documents = vbak.select("mandt", "vbeln", "knumv").distinct()
+    items = vbap.select(*ITEM_KEY).distinct().join(documents, ["mandt", "vbeln"])
+    items = items.withColumn("kposn", F.lpad("posnr", 6, "0"))
+    sums = [c for c in pricing.columns if c not in ("mandt", "knumv", "kposn")]
+    priced = items.join(pricing, ["mandt", "knumv", "kposn"])
+    return priced.groupBy(*ITEM_KEY).agg(F.collect_list(F.struct(F.col("knumv").alias("__document"), *sums)).alias("__prices"))
 
 
 def delivery_delay(planned: str, actual: str) -> Column:
