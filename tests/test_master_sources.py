@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from erpflow.operators import sales_values
+from erpflow.operators import marts, sales, sales_values
 from erpflow.plans.pipeline import refresh_models
 from erpflow.sources.raw import MASTER_SCHEMAS, RAW_SCHEMAS, SourceSchemaError, validation_report
 
@@ -52,12 +52,34 @@ def test_values_of_an_invoiced_item(spark):
     )
     customers = spark.createDataFrame([("1", "c1", "Town", "123")], "mandt string, kunnr string, ort01 string, post_code string")
     factors = spark.createDataFrame([("JPY", Decimal("100"))], "currkey string, currfix decimal(7,4)")
-    orders = sales_values.valued_order_items(vbak, vbap, by_item, by_header, prices, customers)
+    def empty(columns):
+        return spark.createDataFrame([], columns)
+
+    dims = {
+        "customers": customers.selectExpr("*", "'Name' as name1", "'US' as land1"),
+        "materials": empty("mandt string, matnr string, spras string, maktx string, spart string"),
+        "countries": empty("mandt string, land1 string, spras string, landx string"),
+        "sales_organizations": empty("mandt string, vkorg string, spras string, vtext string"),
+        "distribution_channels": empty("mandt string, vtweg string, spras string, vtext string"),
+        "divisions": empty("mandt string, spart string, spras string, vtext string"),
+        "delivery_block_reasons": empty("mandt string, lifsp string, spras string, vtext string"),
+        "billing_block_reasons": empty("mandt string, faksp string, spras string, vtext string"),
+    }
+    confirmed = empty("mandt string, vbeln string, posnr string, confirmed decimal(25,3), lines long")
+    orders = sales.sales_orders(vbak, vbap, confirmed, by_item, by_header, prices, factors)
     invoices = sales_values.valued_invoice_items(vbrk, vbrp, prices, factors)
-    (row,) = sales_values.partners_and_values(orders, likp, lips, invoices).collect()
+
+    def rows(invoices):
+        facts = {
+            "sales_orders": orders, "deliveries": sales.deliveries(likp, lips, factors), "invoices": invoices,
+            "one_touch_orders": empty("mandt string, vbeln string, posnr string, touch_count long"),
+        }
+        return marts.at_document_grain(marts.sales_fulfilment(facts, dims), marts.PARTNER_AND_VALUE_COLUMNS).collect()
+
+    (row,) = rows(invoices)
     assert (row.delivery, row.invoice, row.invoice_item, row.city, row.postal_code) == ("d1", "i1", "000020", "Town", "123")
     # Neither level of partners replaces the other.
     assert (row.item_sold_to, row.item_ship_to, row.header_sold_to, row.header_ship_to) == (None, "ship", "sold", "other")
     assert (row.list_price, row.discount, row.rebate, row.tax_amount, row.billing_value) == (5, 1, 200, 150, 1234)
-    (bare,) = sales_values.partners_and_values(orders, likp, lips, invoices.where("false")).collect()
+    (bare,) = rows(invoices.where("false"))
     assert bare.delivery == "d1" and bare.invoice is None and bare.billing_value is None
