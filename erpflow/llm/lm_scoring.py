@@ -4,7 +4,11 @@ Every word is split into the subwords of a public vocabulary.  The model
 predicts one subword after another, together with whether it ends its word:
 the most frequent of these events each by itself, all others in groups that
 follow and precede the same events, with fixed shares in their group.  It has
-one attention layer, written and trained in numpy.
+one attention layer, written in numpy.
+
+The model learns from every text.  Spark splits the texts into parts; in each
+round tasks train on their share of a part, and the mean of their models starts
+the next round.  A corpus too small for that many steps is gone through again.
 
 A text is scored in windows of 32 subwords that move on by 16.  A window's
 second half is predicted from all that precedes it in the window, so each
@@ -13,8 +17,9 @@ subword is scored once.
 Word counts over the whole corpus complete the model: a word's probability is
 a weighted mean of the attention model's and of the word's share in the corpus,
 with one added to each count.  All words that the corpus lacks are one outcome
-with a count of 0.  The weight is the most likely one on texts that neither part
-has seen.  The shares alone give a base score of every text.
+with a count of 0.  The weight is the most likely one
+on the last part, before the attention model has learned from it.  The shares alone
+give a base score of every text.
 """
 
 from __future__ import annotations
@@ -33,18 +38,24 @@ from pyspark.sql import functions as F
 from erpflow.llm.language_id import fold
 from erpflow.llm.tables import stored
 from erpflow.llm.words import TextBlock, blocks
+from erpflow.sources.store import work_dir
 
-#: Texts that the attention model is trained on, about.
-TRAINING_DOCS = 1500
-#: Most frequent words whose counts and subwords every task holds.
+#: Parts of the texts, told apart by their hash so that copies stay together.
+PARTS = 8
+#: Most frequent words whose counts every task holds.
 HEAD_WORDS = 200_000
 SINGLE_EVENTS = 112
 EVENT_GROUPS = 32
-#: One in so many texts of the sample does not train but sets the weight of word shares.
-WEIGHT_FOLD = 8
+#: Words whose subwords a task remembers.
+REMEMBERED_WORDS = 500_000
 WIDTH = 32
 STRIDE = 16
-TRAINING_STEPS = 1200
+#: Windows in a training step, steps that any training has at least, and steps of a task in a round.
+STEP_WINDOWS = 128
+LEAST_STEPS = 1200
+TASK_STEPS = 100
+#: Bins for each power of ten of the ratio between a word's two probabilities.
+RATIO_BINS = 50
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -64,6 +75,43 @@ def word_events(words: list[str], subwords: tiktoken.Encoding) -> tuple[np.ndarr
     return events, bounds
 
 
+class Speller:
+    """Events of the words of text blocks; remembers the words it has split."""
+
+    def __init__(self, subwords: tiktoken.Encoding):
+        self.subwords = subwords
+        self._forget()
+
+    def _forget(self) -> None:
+        self.place: dict[int, int] = {}
+        self.events, self.bounds = np.zeros(0, np.int64), np.zeros(1, np.int64)
+
+    def find(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word's events begin in ``events``, and their number."""
+        if len(self.place) > REMEMBERED_WORDS:
+            self._forget()
+        unique, first, inverse = np.unique(block.hash, return_index=True, return_inverse=True)
+        hashes = unique.tolist()
+        new = [i for i, h in enumerate(hashes) if h not in self.place]
+        if new:
+            events, bounds = word_events([_lower(block, first[i]) for i in new], self.subwords)
+            self.place.update(zip([hashes[i] for i in new], range(len(self.place), len(self.place) + len(new))))
+            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + bounds[1:]])
+            self.events = np.concatenate([self.events, events])
+        place = np.array([self.place[h] for h in hashes], dtype=np.int64)[inverse]
+        return self.bounds[place], self.bounds[place + 1] - self.bounds[place]
+
+    def texts(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Events of each row with an end (-1) after them, the rows' bounds, and the bounds of the words without ends."""
+        begin, size = self.find(block)
+        starts = np.concatenate([[0], np.cumsum(size)])
+        rows = np.repeat(np.arange(len(block)), np.diff(block.bounds))
+        bounds = starts[block.bounds] + np.arange(len(block) + 1)
+        events = np.full(bounds[-1], -1)
+        events[np.arange(starts[-1]) + np.repeat(rows, size)] = self.events[np.arange(starts[-1]) + np.repeat(begin - starts[:-1], size)]
+        return events, bounds, starts
+
+
 @dataclass
 class AttentionModel:
     """``state``, ``query``, ``key`` and ``value`` hold a row for each class as
@@ -89,73 +137,82 @@ class AttentionModel:
 
 
 _BACK = STRIDE + np.arange(STRIDE)[:, None] - np.arange(2 * STRIDE)[None, :]
-_HIDDEN = np.where(_BACK < 0, np.float32(-1e9), np.float32(0))
 
 
-def _forward(model: AttentionModel, windows: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Log probabilities of the next class after each input of the windows' second halves.
+def _attended(model: AttentionModel, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Attention of the windows' second halves to all their inputs, before it is made to add up to one.
 
     ``windows`` holds 32 inputs each; -1 is before the text and never seen.
+    Inputs are few classes, so their products are taken from a table.
+    Exponentials are taken without shifting them; scores and logits are small.
     """
-    asked = windows[:, STRIDE:]
-    query, key, value = model.query[asked], model.key[windows], model.value[windows]
-    scores = np.matmul(query, key.transpose(0, 2, 1)) + (model.near[np.maximum(_BACK, 0)] + _HIDDEN)
-    scores += np.where(windows < 0, np.float32(-1e9), np.float32(0))[:, None, :]
-    scores -= scores.max(axis=2, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis=2, keepdims=True)
-    hidden = np.maximum(model.state[asked] + np.matmul(scores, value), 0)
-    logits = hidden.reshape(-1, hidden.shape[2]) @ model.out + model.bias
-    logits -= logits.max(axis=1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    return logits.reshape(*asked.shape, -1), scores, hidden, query, key, value
+    classes = len(model.key)
+    seen = np.maximum(windows, 0)
+    pairs = windows[:, STRIDE:, None] * classes + seen[:, None, :]
+    attention = np.exp(model.query @ model.key.T).take(pairs)
+    attention *= np.where(_BACK >= 0, np.exp(model.near)[np.maximum(_BACK, 0)], 0)
+    if windows[:, 0].min(initial=0) < 0:
+        attention *= (windows >= 0)[:, None, :]
+    return attention, pairs, seen
 
 
 def target_logs(model: AttentionModel, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Log probability of one target for each window and place, as by ``_forward``.
-
-    Exponentials are taken without shifting them, which saves most passes over
-    the large arrays; scores and logits of a trained model are small.
-    """
-    asked = windows[:, STRIDE:]
-    attention = np.matmul(model.query[asked], model.key[windows].transpose(0, 2, 1))
-    attention += model.near[np.maximum(_BACK, 0)]
-    np.exp(attention, out=attention)
-    attention *= (_BACK >= 0).astype(np.float32)
-    attention *= (windows >= 0).astype(np.float32)[:, None, :]
-    hidden = np.matmul(attention, model.value[windows])
+    """Log probability of one target for each window and place in its second half."""
+    attention, _, seen = _attended(model, windows)
+    hidden = np.matmul(attention, model.value[seen])
     hidden /= attention.sum(axis=2, keepdims=True)
-    hidden += model.state[asked]
+    hidden += model.state[windows[:, STRIDE:]]
     hidden = np.maximum(hidden, 0).reshape(-1, hidden.shape[2])
     logits = hidden @ model.out
     logits += model.bias
     wanted = logits[np.arange(len(logits)), targets.ravel()]
     np.exp(logits, out=logits)
-    return (wanted - np.log(logits @ np.ones(logits.shape[1], np.float32))).reshape(targets.shape)
+    return (wanted - np.log(logits @ np.ones(logits.shape[1], logits.dtype))).reshape(targets.shape)
+
+
+def _summed_rows(rows: np.ndarray, classes: np.ndarray, like: np.ndarray) -> np.ndarray:
+    """Sums of rows by class, in the shape of ``like``."""
+    # Short integers are sorted in linear time.
+    order = np.argsort(classes.astype(np.uint16), kind="stable")
+    ordered = classes[order]
+    first = np.flatnonzero(np.diff(ordered, prepend=-1))
+    out = np.zeros_like(like)
+    out[ordered[first]] = np.add.reduceat(rows[order], first)
+    return out
 
 
 def gradients(model: AttentionModel, windows: np.ndarray, targets: np.ndarray) -> tuple[float, list[np.ndarray]]:
     """Mean negative log probability of ``targets`` (-1: none) and its slopes."""
-    logs, attention, hidden, query, key, value = _forward(model, windows)
-    real = targets >= 0
-    n, (row, col) = max(1, int(real.sum())), np.nonzero(real)
-    loss = -logs[row, col, targets[row, col]].sum() / n
-    d_logits = np.exp(logs) * real[:, :, None]
-    d_logits[row, col, targets[row, col]] -= 1
-    d_logits /= n
-    flat = d_logits.reshape(-1, d_logits.shape[2])
-    d_hidden = (flat @ model.out.T).reshape(hidden.shape) * (hidden > 0)
+    kind, classes, asked = model.value.dtype, len(model.key), windows[:, STRIDE:]
+    attention, pairs, seen = _attended(model, windows)
+    attention /= attention.sum(axis=2, keepdims=True)
+    value = model.value[seen]
+    hidden = np.matmul(attention, value)
+    hidden += model.state[asked]
+    flat = np.maximum(hidden, 0).reshape(-1, hidden.shape[2])
+    chances = flat @ model.out
+    chances += model.bias
+    real = np.flatnonzero(targets.ravel() >= 0)
+    wanted, n = targets.ravel()[real], max(1, len(real))
+    loss = -chances[real, wanted].sum()
+    np.exp(chances, out=chances)
+    sums = chances @ np.ones(chances.shape[1], kind)
+    loss += np.log(sums[real]).sum()
+    share = np.zeros(len(flat), kind)
+    share[real] = 1 / (n * sums[real])
+    chances *= share[:, None]
+    chances[real, wanted] -= kind.type(1 / n)
+    d_flat = chances @ model.out.T
+    d_flat *= flat > 0
+    d_hidden = d_flat.reshape(hidden.shape)
+    d_value = np.matmul(attention.transpose(0, 2, 1), d_hidden).reshape(-1, hidden.shape[2])
     d_attention = np.matmul(d_hidden, value.transpose(0, 2, 1))
-    d_scores = attention * (d_attention - (attention * d_attention).sum(axis=2, keepdims=True))
-    out = [np.zeros_like(a) for a in model.arrays()]
-    asked = windows[:, STRIDE:]
-    np.add.at(out[0], asked, d_hidden)
-    np.add.at(out[1], asked, np.matmul(d_scores, key))
-    np.add.at(out[2], windows, np.matmul(d_scores.transpose(0, 2, 1), query))
-    np.add.at(out[3], windows, np.matmul(attention.transpose(0, 2, 1), d_hidden))
-    np.add.at(out[4], np.maximum(_BACK, 0), np.where(_BACK >= 0, d_scores.sum(axis=0), 0))
-    out[5], out[6] = hidden.reshape(len(flat), -1).T @ flat, flat.sum(axis=0)
-    return float(loss), out
+    d_attention -= (attention * d_attention).sum(axis=2, keepdims=True)
+    d_attention *= attention
+    d_pairs = np.bincount(pairs.ravel(), d_attention.ravel(), classes * classes).astype(kind).reshape(classes, classes)
+    d_near = np.bincount(np.maximum(_BACK, 0).ravel(), d_attention.sum(axis=0).ravel(), len(model.near)).astype(kind)
+    d_state, d_value = _summed_rows(d_flat, asked.ravel(), model.state), _summed_rows(d_value, seen.ravel(), model.value)
+    return float(loss / n), [d_state, d_pairs @ model.key, d_pairs.T @ model.query, d_value, d_near, flat.T @ chances, chances.sum(axis=0)]
 
 
 def make_windows(classes: np.ndarray, bounds: np.ndarray, begin: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,63 +234,77 @@ def make_windows(classes: np.ndarray, bounds: np.ndarray, begin: int) -> tuple[n
     return windows, positions
 
 
-def train_attention(classes: np.ndarray, bounds: np.ndarray, n_classes: int, steps: int = TRAINING_STEPS) -> AttentionModel:
-    model = AttentionModel.new(n_classes)
-    counts = np.bincount(classes, minlength=n_classes) + 1.0
-    model.bias[:] = np.log(counts / counts.sum())
-    windows, positions = make_windows(classes, bounds, n_classes)
-    targets = np.where(positions >= 0, classes[np.maximum(positions, 0)], -1)
-    rng = np.random.Generator(np.random.PCG64(9))
-    moments = [(np.zeros_like(a), np.zeros_like(a)) for a in model.arrays()]
-    for step in range(1, steps + 1):
-        chosen = rng.integers(0, len(windows), 128)
-        _, slopes = gradients(model, windows[chosen], targets[chosen])
-        rate = 0.01 * (1 - 0.95 * step / steps)
-        for array, (mean, square), slope in zip(model.arrays(), moments, slopes):
+class Trainer:
+    """Trains an attention model in place, by Adam steps at one rate."""
+
+    def __init__(self, model: AttentionModel, rate: float):
+        self.model, self.rate, self.steps, self.windows = model, rate, 0, 0
+        self.moments = [(np.zeros_like(a), np.zeros_like(a)) for a in model.arrays()]
+        self.rng = np.random.Generator(np.random.PCG64(9))
+
+    def learn(self, classes: np.ndarray, bounds: np.ndarray) -> None:
+        """Go once through all windows of some texts, in random order."""
+        windows, positions = make_windows(classes, bounds, len(self.model.bias))
+        targets = np.where(positions >= 0, classes[np.maximum(positions, 0)], -1)
+        order = self.rng.permutation(len(windows))
+        for i in range(0, len(order), STEP_WINDOWS):
+            chosen = order[i : i + STEP_WINDOWS]
+            self._step(gradients(self.model, windows[chosen], targets[chosen])[1])
+        self.windows += len(windows)
+
+    def _step(self, slopes: list[np.ndarray]) -> None:
+        self.steps += 1
+        for array, (mean, square), slope in zip(self.model.arrays(), self.moments, slopes):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
-            array -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return model
+            array -= self.rate * (mean / (1 - 0.9**self.steps)) / (np.sqrt(square / (1 - 0.99**self.steps)) + 1e-8)
+
 
+def single_events(counts: np.ndarray, n_single: int) -> np.ndarray:
+    """Class of each of the most frequent events, -1 for all others."""
+    order = np.argsort(-counts, kind="stable")[:n_single]
+    order = order[counts[order] > 0]
+    classes = np.full(len(counts), -1)
+    classes[order] = np.arange(len(order))
+    return classes
 
-def group_events(events: np.ndarray, n_events: int, n_single: int, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+
+def group_events(classes: np.ndarray, counts: np.ndarray, near: np.ndarray, near_counts: np.ndarray, n_single: int, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
     """Class of every possible event, and the log10 of its share in the class.
 
-    The most frequent events are classes of their own.  The others are grouped
-    by k-means over what precedes and follows them; -1 ends a text.
+    ``classes`` are those of ``single_events``; the others are grouped by k-means
+    over what precedes and follows them, ``near_counts`` of the cells ``near``
+    (event by neighbour, as in ``_neighbours``).
     """
-    values, seen = np.unique(events[events >= 0], return_counts=True)
-    order = np.argsort(-seen, kind="stable")
-    classes = np.full(n_events, -1)
-    classes[values[order[:n_single]]] = np.arange(min(n_single, len(order)))
-    others = values[order[n_single:]]
+    classes, wide = classes.copy(), 2 * (n_single + 2)
+    others = np.flatnonzero((classes < 0) & (counts > 0))
     if len(others) > n_groups:
-        row = np.full(n_events, -1)
+        row = np.full(len(classes), -1)
         row[others] = np.arange(len(others))
-        near = np.where(events >= 0, classes[events], n_single)
-        near = np.where(near < 0, n_single + 1, near)
-        at = 1 + np.flatnonzero((events[1:-1] >= 0) & (row[events[1:-1]] >= 0))
-        profile = np.zeros((len(others), 2 * (n_single + 2)))
-        np.add.at(profile, (row[events[at]], near[at - 1]), 1)
-        np.add.at(profile, (row[events[at]], near[at + 1] + n_single + 2), 1)
-        weight = profile.sum(axis=1) + 1e-3
-        profile = np.sqrt((profile + 4 * profile.sum(axis=0) / profile.sum()) / (weight + 8)[:, None])
-        centres = profile[np.random.Generator(np.random.PCG64(1)).choice(len(others), n_groups, replace=False, p=weight / weight.sum())]
+        profile = np.zeros((len(others), wide), np.float32)
+        profile[row[near // wide], near % wide] = near_counts
+        weight = profile.sum(axis=1) + np.float32(1e-3)
+        profile += 4 * profile.sum(axis=0) / profile.sum()
+        profile /= (weight + 8)[:, None]
+        np.sqrt(profile, out=profile)
+        chances = weight.astype(float) / weight.sum(dtype=float)
+        centres = profile[np.random.Generator(np.random.PCG64(1)).choice(len(others), n_groups, replace=False, p=chances)]
         for _ in range(15):
             group = ((centres**2).sum(axis=1) - 2 * profile @ centres.T).argmin(axis=1)
             for g in np.unique(group):
-                centres[g] = np.average(profile[group == g], axis=0, weights=weight[group == g])
+                mine = group == g
+                centres[g] = weight[mine] @ profile[mine] / weight[mine].sum()
         classes[others] = n_single + group
     classes[classes < 0] = n_single + n_groups - 1
     # A small count for each event that could occur.
-    counts = np.bincount(events[events >= 0], minlength=n_events) + 0.02
-    return classes, np.log10(counts / np.bincount(classes, counts)[classes])
+    smoothed = counts + 0.02
+    return classes, np.log10(smoothed / np.bincount(classes, smoothed)[classes])
 
 
 @dataclass
 class TextModel:
-    """The attention model, the classes of its events, and the frequent words
-    with their counts, classes and shares (``bounds`` in both).
+    """The attention model, the classes and shares of its events, and the
+    frequent words with their counts.
     ``share_weight`` is the weight of a word's share in the corpus.
 
     ``tokens``, ``kinds`` and ``texts`` count the training texts; the end of a
@@ -244,9 +315,6 @@ class TextModel:
     event_log: np.ndarray
     words: np.ndarray
     counts: np.ndarray
-    bounds: np.ndarray
-    classes: np.ndarray
-    logs: np.ndarray
     tokens: int
     kinds: int
     texts: int
@@ -275,122 +343,210 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["word", "count"])
 
 
-def _sample_events(texts: list[str], subwords: tiktoken.Encoding) -> tuple[np.ndarray, np.ndarray, dict[int, str]]:
-    """Events of some texts with an end (-1) after each, their bounds, and the words by hash."""
-    events, sizes, names = [], [0], {}
-    for block in blocks(pa.array(texts, pa.string())):
-        words = [_lower(block, w) for w in range(len(block.hash))]
-        names |= dict(zip(block.hash.tolist(), words))
-        own, bounds = word_events(words, subwords)
-        for i in range(len(block)):
-            part = own[bounds[block.bounds[i]] : bounds[block.bounds[i + 1]]]
-            events.append(np.append(part, -1))
-            sizes.append(len(part) + 1)
-    return np.concatenate(events), np.cumsum(sizes), names
-
-
 def _lower(block: TextBlock, w: int) -> str:
     return block.data[block.start[w] : block.end[w]].tobytes().lower().decode("utf-8", "replace")
 
 
-def train_text_model(texts: DataFrame, counts: DataFrame, subwords: tiktoken.Encoding) -> TextModel | None:
-    """Train on ``texts(text)``, with the word ``counts(word, count)`` of all of them.
+def _subwords(vocabulary_ranks) -> tiktoken.Encoding:
+    return tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=vocabulary_ranks.value, special_tokens={})
+
+
+def _encoded(vocabulary_ranks):
+    """(part, events) of texts, which come with their part."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        speller = Speller(_subwords(vocabulary_ranks))
+        for batch in batches:
+            for block in blocks(batch.column("text")):
+                events, bounds, _ = speller.texts(block)
+                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(events.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([lists, batch.column("part").slice(block.first, len(block))], ["events", "part"])
+
+    return run
+
+
+def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All events of a batch, and the bounds of its texts."""
+    bounds = column.offsets.to_numpy().astype(np.int64)
+    return column.flatten().to_numpy().astype(np.int64), bounds - bounds[0]
+
+
+def _event_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(cell, count): how often each event and, as -1, the end occurs, and as -2 the number of windows."""
+    for batch in batches:
+        events, bounds = _lists(batch.column("events"))
+        counts = np.bincount(events + 1)
+        cells = np.flatnonzero(counts)
+        windows = int((-(-np.diff(bounds) // STRIDE)).sum())
+        yield pa.RecordBatch.from_arrays([pa.array([-2, *(cells - 1)], pa.int64()), pa.array([windows, *counts[cells]], pa.int64())], ["cell", "count"])
+
 
-    The attention model sees a bounded sample; None if there are no texts.
+def _neighbours(sent, n_single: int):
+    """(cell, count): what precedes and follows each event that is not a class of its own.
+
+    A cell is the event times twice the number of possible neighbours, plus the neighbour's number.
     """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, wide = sent.value, n_single + 2
+        for batch in batches:
+            events = np.concatenate([[-1], _lists(batch.column("events"))[0]])
+            own = np.where(events >= 0, classes[events], n_single)
+            at = np.flatnonzero(own < 0)
+            own[at] = n_single + 1
+            cells = np.concatenate([events[at] * 2 * wide + own[at - 1], events[at] * 2 * wide + wide + own[at + 1]]).astype(np.int32)
+            cells, counts = np.unique(cells, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int64)), pa.array(counts)], ["cell", "count"])
+
+    return run
+
+
+def _summed(df: DataFrame, run) -> tuple[np.ndarray, np.ndarray]:
+    found = df.mapInArrow(run, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count")).orderBy("cell").toPandas()
+    return found["cell"].to_numpy(np.int64), found["count"].to_numpy(np.int64)
+
+
+def _trained(sent, rate: float, repeats: int):
+    """The parameters of a model trained on the partition's texts, times the number of its windows; that number has place -1."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, event_class = sent.value
+        trainer = Trainer(AttentionModel(*[a.copy() for a in model.arrays()]), rate)
+        end = len(model.bias) - 1
+        for batch in batches:
+            events, bounds = _lists(batch.column("events"))
+            classes = np.where(events >= 0, event_class[events], end)
+            for _ in range(repeats):
+                order = trainer.rng.permutation(len(bounds) - 1)
+                # As many texts at once as make some thousand windows.
+                sizes = np.diff(bounds)[order]
+                for texts in np.split(order, np.flatnonzero(np.diff(np.cumsum(sizes) // (1 << 17))) + 1):
+                    own = [classes[bounds[t] : bounds[t + 1]] for t in texts]
+                    if own:
+                        trainer.learn(np.concatenate(own), np.cumsum([0, *map(len, own)]))
+        values = np.concatenate([a.ravel() for a in trainer.model.arrays()]).astype(float) * trainer.windows
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(values))), pa.array(np.append(float(trainer.windows), values))], ["place", "value"])
+
+    return run
+
+
+def train_round(texts: DataFrame, model: AttentionModel, event_class: np.ndarray, rate: float, repeats: int = 1) -> AttentionModel:
+    """The mean of the models that the tasks train on ``texts(events)``, weighted by their windows."""
+    sent = texts.sparkSession.sparkContext.broadcast((model, event_class))
+    # Decimals add up to the same sum in any order.
+    value = F.sum(F.col("value").cast("decimal(38,12)")).cast("double").alias("value")
+    found = texts.mapInArrow(_trained(sent, rate, repeats), "place long, value double").groupBy("place").agg(value).orderBy("place").toPandas()
+    windows, values = found["value"].iloc[0] if len(found) else 0, found["value"].to_numpy()[1:]
+    if not windows:
+        return model
+    ends = np.cumsum([a.size for a in model.arrays()])
+    parts = np.split((values / windows).astype(np.float32), ends[:-1])
+    return AttentionModel(*[p.reshape(a.shape) for p, a in zip(parts, model.arrays())])
+
+
+def train_text_model(texts: DataFrame, counts: DataFrame, subwords: tiktoken.Encoding) -> TextModel | None:
+    """Train on all ``texts(text)``, with their word ``counts(word, count)``; None if there are no texts."""
     total = texts.count()
     if not total:
         return None
+    spark = texts.sparkSession
+    ranks = spark.sparkContext.broadcast(subwords._mergeable_ranks)
     tokens, kinds = counts.agg(F.sum("count"), F.count("*")).first()
-    keyed = texts.withColumn("key", F.xxhash64("text"))
-    sample = keyed.where(F.pmod("key", F.lit(1_000_003)) < min(1.0, TRAINING_DOCS / total) * 1_000_003).dropDuplicates(["key"])
-    rows = [r[0] or "" for r in sample.select("text").limit(4 * TRAINING_DOCS).collect()] or [""]
-    # Too few texts to set some aside all serve to train.
-    aside = rows[::WEIGHT_FOLD] if len(rows) >= 2 * WEIGHT_FOLD else []
-    trained = [r for i, r in enumerate(rows) if i % WEIGHT_FOLD] if aside else rows
-    events, bounds, names = _sample_events(trained, subwords)
+    texts = texts.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(PARTS)).cast("int"))
+    folder, schema = work_dir(spark, "events"), "events array<int>, part int"
+    texts.mapInArrow(_encoded(ranks), schema).write.partitionBy("part").parquet(folder)
+    encoded = spark.read.schema(schema).parquet(folder)
+
+    cells, seen = _summed(encoded, _event_counts)
+    windows, events = int(seen[0]), np.zeros(2 * subwords.n_vocab, np.int64)
+    events[cells[2:]] = seen[2:]
+    single = single_events(events, SINGLE_EVENTS)
+    near = _summed(encoded, _neighbours(spark.sparkContext.broadcast(single), SINGLE_EVENTS))
+    event_class, event_log = group_events(single, events, *near, SINGLE_EVENTS, EVENT_GROUPS)
     end = SINGLE_EVENTS + EVENT_GROUPS
-    event_class, event_log = group_events(events, 2 * subwords.n_vocab, SINGLE_EVENTS, EVENT_GROUPS)
-    attention = train_attention(np.where(events >= 0, event_class[events], end), bounds, end + 1)
+    attention = AttentionModel.new(end + 1)
+    frequency = np.append(np.bincount(event_class, events, end), total) + 1.0
+    attention.bias[:] = np.log(frequency / frequency.sum())
 
     head = counts.orderBy(F.desc("count"), "word").limit(HEAD_WORDS).toPandas().sort_values("word", key=lambda w: w.to_numpy().view(np.uint64))
     words = head.word.to_numpy().view(np.uint64)
-    # Subwords are kept for those that the sample spells out; tasks split all others themselves.
-    spelled = [names.get(w, "") for w in words.tolist()]
-    split, ends = word_events([w for w in spelled if w], subwords)
-    sizes = np.zeros(len(spelled), np.int64)
-    sizes[[bool(w) for w in spelled]] = np.diff(ends)
-    model = TextModel(
-        attention, event_class, event_log, words, head["count"].to_numpy(), np.concatenate([[0], np.cumsum(sizes)]), event_class[split], event_log[split],
-        int(tokens or 0) + total, int(kinds) + 1, total,
-    )
-    if aside and len(words):
-        model.share_weight = likeliest_share_weight(model, aside, subwords)
+    model = TextModel(attention, event_class, event_log, words, head["count"].to_numpy(), int(tokens or 0) + total, int(kinds) + 1, total)
+
+    steps = windows / STEP_WINDOWS
+    repeats = max(1, round(LEAST_STEPS / max(1.0, steps)))
+    # The last part is new to the model until the weight is set; few texts are then gone through together.
+    rounds = [[p] for p in range(1, PARTS)] + [[0]] if steps > LEAST_STEPS else [list(range(1, PARTS)), list(range(PARTS))]
+    for i, parts in enumerate(rounds):
+        last = i == len(rounds) - 1
+        if last:
+            model.share_weight = likeliest_share_weight(texts.where("part = 0"), model, ranks)
+        tasks = max(1, int(steps * len(parts) / PARTS / TASK_STEPS))
+        again = max(1, repeats // PARTS) if last else repeats
+        rate = 0.01 * (1 - 0.95 * (i + 0.5) / len(rounds)) if len(rounds) > 2 else 0.001 if last else 0.005
+        model.attention = train_round(encoded.where(F.col("part").isin(parts)).coalesce(tasks), model.attention, event_class, rate, again)
     return model
 
 
-def likeliest_share_weight(model: TextModel, texts: list[str], subwords: tiktoken.Encoding) -> float:
-    """Weight of word shares that makes ``texts`` most likely.
+def _share_ratios(sent, vocabulary_ranks):
+    """(cell, count): words by the log10 of their share over their probability under the attention model.
 
-    ``texts`` are part of the word counts, so their own words are taken off.
+    A text is part of the word counts, so its own words are taken off.
     """
-    spelled, places, known = [], [], []
-    for block in blocks(pa.array(texts, pa.string())):
-        where, frequent = model.find(block.hash)
-        spelled.append(_spelled_words(block, model, subwords, where, frequent)[0])
-        places.append(where)
-        known.append(frequent)
-    where, frequent, by_subwords = np.concatenate(places), np.concatenate(known), 10 ** np.concatenate(spelled)
-    own = np.bincount(where[frequent], minlength=len(model.counts))
-    share = (np.where(frequent, np.maximum(model.counts - own, 0)[where], 0) + 1) / (model.outcomes - len(where))
-    weight = 0.5
-    for _ in range(50 if len(share) else 0):
-        weight = float(np.mean(weight * share / (weight * share + (1 - weight) * by_subwords)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model: TextModel = sent.value
+        speller = Speller(_subwords(vocabulary_ranks))
+        for batch in batches:
+            for block in blocks(batch.column("text")):
+                where, frequent = model.find(block.hash)
+                spelled, rows = _spelled_words(block, model, speller)[0], block.rows_of_words()
+                sizes = np.diff(block.bounds)[rows]
+                _, same, own = np.unique(rows * (len(model.words) + 1) + where, return_inverse=True, return_counts=True)
+                others = np.where(frequent, np.maximum(model.counts[where] - own[same], 0), 0)
+                ratio = np.log10((others + 1.0) / np.maximum(model.outcomes - sizes, 1)) - spelled
+                cells, counts = np.unique(np.round(ratio * RATIO_BINS).astype(np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts)], ["cell", "count"])
+
+    return run
+
+
+def likeliest_share_weight(texts: DataFrame, model: TextModel, vocabulary_ranks) -> float:
+    """Weight of word shares that makes ``texts(text)`` most likely."""
+    if not len(model.words):
+        return 0.5
+    cells, counts = _summed(texts.select("text"), _share_ratios(texts.sparkSession.sparkContext.broadcast(model), vocabulary_ranks))
+    ratio, weight = 10.0 ** np.clip(cells / RATIO_BINS, -300, 300), 0.5
+    for _ in range(50 if len(cells) else 0):
+        weight = float(np.average(weight * ratio / (weight * ratio + 1 - weight), weights=counts))
     return float(np.clip(weight, 0.01, 0.99))
 
 
-def _spelled_words(block: TextBlock, model: TextModel, subwords: tiktoken.Encoding, where: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _spelled_words(block: TextBlock, model: TextModel, speller: Speller) -> tuple[np.ndarray, np.ndarray]:
     """Log10 probability of each word, and of each row's end, under the attention model."""
-    begin, size = model.bounds[where], np.diff(model.bounds, append=model.bounds[-1])[where]
-    missing = np.flatnonzero(~frequent | (size == 0))
-    _, first, inverse = np.unique(block.hash[missing], return_index=True, return_inverse=True)
-    events, ends = word_events([_lower(block, w) for w in missing[first]], subwords)
-    classes = np.concatenate([model.classes, model.event_class[events]])
-    shares = np.concatenate([model.logs, model.event_log[events]])
-    end = len(model.attention.bias) - 1
-    begin[missing], size[missing] = ends[inverse] + len(model.classes), np.diff(ends)[inverse]
-
-    # Each row's subwords, and then the end of the text.
-    rows = np.repeat(np.arange(len(block)), np.diff(block.bounds))
-    starts = np.concatenate([[0], np.cumsum(size)])
-    at = np.arange(starts[-1]) + np.repeat(begin - starts[:-1], size)
-    bounds = starts[block.bounds] + np.arange(len(block) + 1)
-    place = np.arange(starts[-1]) + np.repeat(rows, size)
-    sequence = np.full(bounds[-1], end)
-    sequence[place] = classes[at]
-    logs = np.zeros(len(sequence))
-    logs[place] = shares[at]
+    events, bounds, starts = speller.texts(block)
+    end, inner = len(model.attention.bias) - 1, events >= 0
+    sequence = np.where(inner, model.event_class[events], end)
+    logs = np.where(inner, model.event_log[events], 0)
     windows, positions = make_windows(sequence, bounds, end + 1)
-    for i in range(0, len(windows), 512):
-        places = positions[i : i + 512]
-        found = target_logs(model.attention, windows[i : i + 512], sequence[np.maximum(places, 0)])
+    for i in range(0, len(windows), STEP_WINDOWS):
+        places = positions[i : i + STEP_WINDOWS]
+        found = target_logs(model.attention, windows[i : i + STEP_WINDOWS], sequence[np.maximum(places, 0)])
         logs[places[places >= 0]] += found[places >= 0] / np.log(10)
-
-    sums = np.concatenate([[0], np.cumsum(logs[place])])
+    sums = np.concatenate([[0], np.cumsum(logs[inner])])
     return sums[starts[1:]] - sums[starts[:-1]], logs[bounds[1:] - 1]
 
 
 def _scored(sent, vocabulary_ranks):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: TextModel | None = sent.value
-        subwords = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=vocabulary_ranks.value, special_tokens={})
+        speller = Speller(_subwords(vocabulary_ranks))
         for batch in batches:
             parts: list[list] = [[], [], [], [], [], [], []]
             for block in blocks(batch.column("text")):
                 where, frequent = model.find(block.hash)
                 rows = block.rows_of_words()
                 counts = model.counts[where[frequent]]
-                spelled, ends = _spelled_words(block, model, subwords, where, frequent)
+                spelled, ends = _spelled_words(block, model, speller)
                 parts[0].append(np.diff(block.bounds) + 1)
                 parts[1].append(np.bincount(rows[frequent], minlength=len(block)) + 1)
                 parts[2].append(np.bincount(rows[frequent], np.log10((counts + 1.0) / model.outcomes), len(block)) + np.log10((model.texts + 1.0) / model.outcomes))

@@ -287,6 +287,19 @@ def test_text_scores(spark):
     assert all(r.n_known == 1 and math.isfinite(r.score) for r in wordless)
 
 
+def test_every_text_trains_the_model(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "LEAST_STEPS", 1, raising=False)
+    subwords = lm_scoring.load_subwords(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    # Made-up texts of one word each, which no other text has.
+    words = sorted(w.decode() for w in subwords.token_byte_values() if w.isalpha() and w.islower() and len(w) > 3)[:2500]
+    texts = spark.createDataFrame([(w,) for w in words], "text string")
+    counts = texts.mapInArrow(lm_scoring._word_counts, "word long, count long")
+    model = lm_scoring.train_text_model(texts, counts, subwords)
+    seen = np.zeros(len(model.event_log), dtype=bool)
+    seen[lm_scoring.word_events(words, subwords)[0]] = True
+    assert len(words) == 2500 and model.event_log[seen].min() > model.event_log[~seen].max()
+
+
 def test_unseen_texts_are_likelier_than_under_single_words(spark):
     subwords = lm_scoring.load_subwords(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     words, rng = ENGLISH.split(), np.random.default_rng(3)
