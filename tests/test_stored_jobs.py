@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from erpflow.plans.document_flow import dangling_references_report
 from erpflow.plans.procurement import po_schedule_mart
 from erpflow.sources.raw import RAW_SCHEMAS, read_source
-from erpflow.sources.store import committed_versions, job_dir
+from erpflow.sources.store import committed_versions, job_dir, write_next
 from erpflow.streaming import jobs, totals
 from erpflow.streaming.incremental import LABEL_COLUMNS, fulfilment_labels_current
 from tests.compare import canon_rows
@@ -101,3 +101,9 @@ def test_the_schedule_table_is_replaced_in_place(spark, data_root):
     assert canon_rows(first.collect()) == canon_rows(second.collect())
     versions = committed_versions(spark, f"{job_dir(spark, 'po_schedule_mart', source)}/gold/po_schedule_mart")
     assert len(versions) >= 2
+
+
+def test_stored_tables_are_packed_tightly(spark, tmp_path):
+    stored = write_next(spark, str(tmp_path / "table"), spark.range(100).selectExpr("id", "'text' as text"))
+    files = [pq.read_metadata(f).row_group(0) for f in (tmp_path / "table").rglob("*.parquet")]
+    assert stored.count() == 100 and {f.column(c).compression for f in files for c in range(2)} == {"ZSTD"}
