@@ -28,6 +28,7 @@ import base64
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -70,7 +71,7 @@ def word_events(words: list[str], subwords: tiktoken.Encoding) -> tuple[np.ndarr
     """Events of each word (2 * subword, one more for the last) and the words' bounds."""
     ids = [subwords.encode_ordinary(w) for w in words]
     bounds = np.cumsum([0, *map(len, ids)])
-    events = 2 * np.array([i for own in ids for i in own], dtype=np.int64)
+    events = 2 * np.fromiter(chain.from_iterable(ids), np.int64, bounds[-1])
     events[bounds[1:][np.diff(bounds) > 0] - 1] += 1
     return events, bounds
 
@@ -91,14 +92,15 @@ class Speller:
         if len(self.place) > REMEMBERED_WORDS:
             self._forget()
         unique, first, inverse = np.unique(block.hash, return_index=True, return_inverse=True)
-        hashes = unique.tolist()
-        new = [i for i, h in enumerate(hashes) if h not in self.place]
-        if new:
-            events, bounds = word_events([_lower(block, first[i]) for i in new], self.subwords)
-            self.place.update(zip([hashes[i] for i in new], range(len(self.place), len(self.place) + len(new))))
+        place = np.fromiter(map(self.place.get, unique.tolist(), repeat(-1)), np.int64, len(unique))
+        new = np.flatnonzero(place < 0)
+        if len(new):
+            events, bounds = word_events(_lower(block, first[new]), self.subwords)
+            place[new] = len(self.place) + np.arange(len(new))
+            self.place.update(zip(unique[new].tolist(), place[new].tolist()))
             self.bounds = np.concatenate([self.bounds, self.bounds[-1] + bounds[1:]])
             self.events = np.concatenate([self.events, events])
-        place = np.array([self.place[h] for h in hashes], dtype=np.int64)[inverse]
+        place = place[inverse]
         return self.bounds[place], self.bounds[place + 1] - self.bounds[place]
 
     def texts(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,6 +137,11 @@ class AttentionModel:
     def arrays(self) -> list[np.ndarray]:
         return [self.state, self.query, self.key, self.value, self.near, self.out, self.bias]
 
+    def with_values(self, values: np.ndarray) -> AttentionModel:
+        """A model of the same shape whose arrays are parts of ``values``."""
+        parts = np.split(values, np.cumsum([a.size for a in self.arrays()])[:-1])
+        return AttentionModel(*[p.reshape(a.shape) for p, a in zip(parts, self.arrays())])
+
 
 _BACK = STRIDE + np.arange(STRIDE)[:, None] - np.arange(2 * STRIDE)[None, :]
 
@@ -149,22 +156,28 @@ def _attended(model: AttentionModel, windows: np.ndarray) -> tuple[np.ndarray, n
     classes = len(model.key)
     seen = np.maximum(windows, 0)
     pairs = windows[:, STRIDE:, None] * classes + seen[:, None, :]
-    attention = np.exp(model.query @ model.key.T).take(pairs)
+    # All pairs are in the table; without "clip" they would be checked one by one.
+    attention = np.exp(model.query @ model.key.T).take(pairs, mode="clip")
     attention *= np.where(_BACK >= 0, np.exp(model.near)[np.maximum(_BACK, 0)], 0)
     if windows[:, 0].min(initial=0) < 0:
         attention *= (windows >= 0)[:, None, :]
     return attention, pairs, seen
 
 
+def _logits(model: AttentionModel, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What is above zero in ``hidden``, with a last column of ones for the bias, and the logits that follow from it."""
+    flat = np.ones((hidden.shape[0] * hidden.shape[1], hidden.shape[2] + 1), hidden.dtype)
+    np.maximum(hidden.reshape(len(flat), -1), 0, out=flat[:, :-1])
+    return flat, flat @ np.vstack([model.out, model.bias])
+
+
 def target_logs(model: AttentionModel, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Log probability of one target for each window and place in its second half."""
     attention, _, seen = _attended(model, windows)
-    hidden = np.matmul(attention, model.value[seen])
+    hidden = np.matmul(attention, model.value.take(seen, axis=0))
     hidden /= attention.sum(axis=2, keepdims=True)
-    hidden += model.state[windows[:, STRIDE:]]
-    hidden = np.maximum(hidden, 0).reshape(-1, hidden.shape[2])
-    logits = hidden @ model.out
-    logits += model.bias
+    hidden += model.state.take(windows[:, STRIDE:], axis=0)
+    logits = _logits(model, hidden)[1]
     wanted = logits[np.arange(len(logits)), targets.ravel()]
     np.exp(logits, out=logits)
     return (wanted - np.log(logits @ np.ones(logits.shape[1], logits.dtype))).reshape(targets.shape)
@@ -174,10 +187,10 @@ def _summed_rows(rows: np.ndarray, classes: np.ndarray, like: np.ndarray) -> np.
     """Sums of rows by class, in the shape of ``like``."""
     # Short integers are sorted in linear time.
     order = np.argsort(classes.astype(np.uint16), kind="stable")
-    ordered = classes[order]
-    first = np.flatnonzero(np.diff(ordered, prepend=-1))
+    sizes = np.bincount(classes, minlength=len(like))
+    present = np.flatnonzero(sizes)
     out = np.zeros_like(like)
-    out[ordered[first]] = np.add.reduceat(rows[order], first)
+    out[present] = np.add.reduceat(rows.take(order, axis=0), (np.cumsum(sizes) - sizes)[present])
     return out
 
 
@@ -186,24 +199,22 @@ def gradients(model: AttentionModel, windows: np.ndarray, targets: np.ndarray) -
     kind, classes, asked = model.value.dtype, len(model.key), windows[:, STRIDE:]
     attention, pairs, seen = _attended(model, windows)
     attention /= attention.sum(axis=2, keepdims=True)
-    value = model.value[seen]
+    value = model.value.take(seen, axis=0)
     hidden = np.matmul(attention, value)
-    hidden += model.state[asked]
-    flat = np.maximum(hidden, 0).reshape(-1, hidden.shape[2])
-    chances = flat @ model.out
-    chances += model.bias
+    hidden += model.state.take(asked, axis=0)
+    flat, chances = _logits(model, hidden)
     real = np.flatnonzero(targets.ravel() >= 0)
     wanted, n = targets.ravel()[real], max(1, len(real))
     loss = -chances[real, wanted].sum()
     np.exp(chances, out=chances)
     sums = chances @ np.ones(chances.shape[1], kind)
     loss += np.log(sums[real]).sum()
-    share = np.zeros(len(flat), kind)
-    share[real] = 1 / (n * sums[real])
-    chances *= share[:, None]
+    share = np.zeros((len(flat), 1), kind)
+    share[real, 0] = 1 / (n * sums[real])
+    chances *= share
     chances[real, wanted] -= kind.type(1 / n)
     d_flat = chances @ model.out.T
-    d_flat *= flat > 0
+    d_flat *= flat[:, :-1] > 0
     d_hidden = d_flat.reshape(hidden.shape)
     d_value = np.matmul(attention.transpose(0, 2, 1), d_hidden).reshape(-1, hidden.shape[2])
     d_attention = np.matmul(d_hidden, value.transpose(0, 2, 1))
@@ -212,7 +223,7 @@ def gradients(model: AttentionModel, windows: np.ndarray, targets: np.ndarray) -
     d_pairs = np.bincount(pairs.ravel(), d_attention.ravel(), classes * classes).astype(kind).reshape(classes, classes)
     d_near = np.bincount(np.maximum(_BACK, 0).ravel(), d_attention.sum(axis=0).ravel(), len(model.near)).astype(kind)
     d_state, d_value = _summed_rows(d_flat, asked.ravel(), model.state), _summed_rows(d_value, seen.ravel(), model.value)
-    return float(loss / n), [d_state, d_pairs @ model.key, d_pairs.T @ model.query, d_value, d_near, flat.T @ chances, chances.sum(axis=0)]
+    return float(loss / n), [d_state, d_pairs @ model.key, d_pairs.T @ model.query, d_value, d_near, flat[:, :-1].T @ chances, chances.sum(axis=0)]
 
 
 def make_windows(classes: np.ndarray, bounds: np.ndarray, begin: int) -> tuple[np.ndarray, np.ndarray]:
@@ -235,11 +246,15 @@ def make_windows(classes: np.ndarray, bounds: np.ndarray, begin: int) -> tuple[n
 
 
 class Trainer:
-    """Trains an attention model in place, by Adam steps at one rate."""
+    """Trains a copy of an attention model by Adam steps at one rate.
+
+    ``values`` holds all its parameters in a row, so that a step changes them at once."""
 
     def __init__(self, model: AttentionModel, rate: float):
-        self.model, self.rate, self.steps, self.windows = model, rate, 0, 0
-        self.moments = [(np.zeros_like(a), np.zeros_like(a)) for a in model.arrays()]
+        self.rate, self.steps, self.windows = rate, 0, 0
+        self.values = np.concatenate([a.ravel() for a in model.arrays()])
+        self.model = model.with_values(self.values)
+        self.mean, self.square = np.zeros_like(self.values), np.zeros_like(self.values)
         self.rng = np.random.Generator(np.random.PCG64(9))
 
     def learn(self, classes: np.ndarray, bounds: np.ndarray) -> None:
@@ -254,10 +269,10 @@ class Trainer:
 
     def _step(self, slopes: list[np.ndarray]) -> None:
         self.steps += 1
-        for array, (mean, square), slope in zip(self.model.arrays(), self.moments, slopes):
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope**2 - square)
-            array -= self.rate * (mean / (1 - 0.9**self.steps)) / (np.sqrt(square / (1 - 0.99**self.steps)) + 1e-8)
+        slope = np.concatenate([s.ravel() for s in slopes])
+        self.mean += 0.1 * (slope - self.mean)
+        self.square += 0.01 * (slope**2 - self.square)
+        self.values -= self.rate * (self.mean / (1 - 0.9**self.steps)) / (np.sqrt(self.square / (1 - 0.99**self.steps)) + 1e-8)
 
 
 def single_events(counts: np.ndarray, n_single: int) -> np.ndarray:
@@ -343,8 +358,9 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["word", "count"])
 
 
-def _lower(block: TextBlock, w: int) -> str:
-    return block.data[block.start[w] : block.end[w]].tobytes().lower().decode("utf-8", "replace")
+def _lower(block: TextBlock, words: np.ndarray) -> list[str]:
+    data = block.data.tobytes().lower()
+    return [data[start:end].decode("utf-8", "replace") for start, end in zip(block.start[words].tolist(), block.end[words].tolist())]
 
 
 def _subwords(vocabulary_ranks) -> tiktoken.Encoding:
@@ -411,7 +427,7 @@ def _trained(sent, rate: float, repeats: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, event_class = sent.value
-        trainer = Trainer(AttentionModel(*[a.copy() for a in model.arrays()]), rate)
+        trainer = Trainer(model, rate)
         end = len(model.bias) - 1
         for batch in batches:
             events, bounds = _lists(batch.column("events"))
@@ -424,7 +440,7 @@ def _trained(sent, rate: float, repeats: int):
                     own = [classes[bounds[t] : bounds[t + 1]] for t in texts]
                     if own:
                         trainer.learn(np.concatenate(own), np.cumsum([0, *map(len, own)]))
-        values = np.concatenate([a.ravel() for a in trainer.model.arrays()]).astype(float) * trainer.windows
+        values = trainer.values.astype(float) * trainer.windows
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(values))), pa.array(np.append(float(trainer.windows), values))], ["place", "value"])
 
     return run
@@ -439,9 +455,7 @@ def train_round(texts: DataFrame, model: AttentionModel, event_class: np.ndarray
     windows, values = found["value"].iloc[0] if len(found) else 0, found["value"].to_numpy()[1:]
     if not windows:
         return model
-    ends = np.cumsum([a.size for a in model.arrays()])
-    parts = np.split((values / windows).astype(np.float32), ends[:-1])
-    return AttentionModel(*[p.reshape(a.shape) for p, a in zip(parts, model.arrays())])
+    return model.with_values((values / windows).astype(np.float32))
 
 
 def train_text_model(texts: DataFrame, counts: DataFrame, subwords: tiktoken.Encoding) -> TextModel | None:

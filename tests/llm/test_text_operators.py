@@ -274,6 +274,21 @@ def test_attention_gradients():
         array[at] -= 1e-6
 
 
+def test_a_training_step_changes_all_parameters_at_once():
+    model = lm_scoring.AttentionModel.new(7, 5)
+    before = [a.copy() for a in model.arrays()]
+    trainer = lm_scoring.Trainer(model, 0.01)
+    assert all(np.shares_memory(a, trainer.values) for a in trainer.model.arrays())
+    classes, bounds = np.arange(400) % 6, np.array([0, 100, 400])
+    windows, positions = lm_scoring.make_windows(classes, bounds, 7)
+    targets = np.where(positions >= 0, classes[positions], -1)
+    loss = lm_scoring.gradients(trainer.model, windows, targets)[0]
+    for _ in range(100):
+        trainer.learn(classes, bounds)
+    assert lm_scoring.gradients(trainer.model, windows, targets)[0] < loss / 4
+    assert all((a == b).all() for a, b in zip(model.arrays(), before))
+
+
 def test_text_scores(spark):
     subwords = lm_scoring.load_subwords(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     train = [ENGLISH, ENGLISH[:60], None, "Old OLD mill"]
